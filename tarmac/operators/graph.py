@@ -34,13 +34,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     both = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")) \
         .unionByName(edges.select(F.col(dst).alias("u"), F.col(src).alias("v"))).distinct()
     both = _cut(both)
-    labels = _cut(both.select(F.col("u").alias("node")).distinct().withColumn("component", F.col("node")))
+    labels = _keep(both.select(F.col("u").alias("node")).distinct().withColumn("component", F.col("node")))
+    rounds = 0
     while True:
+        rounds += 1
         offered = both.join(labels.withColumnRenamed("node", "u"), "u").select(F.col("v").alias("node"), "component")
         new = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component"))
-        new = _cut(new)
+        new = _cut(new) if rounds % 4 == 0 else _keep(new)
         changed = new.join(labels.withColumnRenamed("component", "old"), "node") \
             .where(F.col("component") != F.col("old")).count()
+        labels.unpersist()
         labels = new
         if changed == 0:
             return labels
@@ -54,15 +57,16 @@ def hop_distances(edges: DataFrame, start: str, src: str = "src", dst: str = "ds
     e = _cut(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).distinct())
     nodes = e.select(F.col("u").alias("node")).unionByName(e.select(F.col("v").alias("node"))).distinct()
     frontier = nodes.where(F.col("node") == start)
-    visited = _cut(frontier.withColumn("legs", F.lit(0)))
+    visited = _keep(frontier.withColumn("legs", F.lit(0)))
     frontier = visited.select("node")
     level = 0
     while frontier.limit(1).count() > 0:
         level += 1
         nxt = frontier.join(e.withColumnRenamed("u", "node"), "node").select(F.col("v").alias("node")).distinct() \
             .join(visited, "node", "left_anti")
-        nxt = _cut(nxt)
-        visited = _cut(visited.unionByName(nxt.withColumn("legs", F.lit(level))))
+        nxt = _keep(nxt)
+        grown = visited.unionByName(nxt.withColumn("legs", F.lit(level)))
+        visited = _cut(grown) if level % 4 == 0 else _keep(grown)
         frontier = nxt
     del spark
     return visited.select("node", F.col("legs").cast("int"))
