@@ -52,11 +52,11 @@ def validate_flight_records(spark: SparkSession, root: str, output: str | None =
 
 def dedupe_records(flights: DataFrame) -> DataFrame:
     """One row per record_id with all its columns and ``copies``, its delivery count.
-    Copies are identical, so any copy's values represent the record; the count and the
-    values are reduced per task before the shuffle."""
-    others = [c for c in flights.columns if c != "record_id"]
-    return flights.groupBy("record_id").agg(
-        *[F.any_value(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies"))
+
+    Copies are identical in every column, so grouping on all columns gives one row per
+    record. All grouping keys and the count fit a hash aggregation, which collapses
+    copies within each task before the shuffle; no wide row is ever sorted."""
+    return flights.groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def dedupe_flight_records(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -73,19 +73,19 @@ FLIGHT_KEY = ["UniqueCarrier", "FlightDate", "FlightNum", "Origin"]
 def current_versions(flights: DataFrame) -> DataFrame:
     """For each flight (carrier, date, number, origin) the row delivered last (latest
     landed_at, then largest record_id), with ``versions``, its distinct record ids.
-    Copies are collapsed per (flight, record) first; the latest row is then picked with
-    ``max_by``, whose partial aggregation keeps one candidate per task and flight."""
+
+    Copies are collapsed by a hash aggregation on all columns; the winning record of each
+    flight is chosen from the narrow (flight, landed_at, record_id) columns, partially
+    aggregated per task so a flight with very many versions is reduced before the
+    shuffle; a join on (flight, record_id) then brings back the winner's full row."""
     cond = F.col("Year").isNull() | (F.col("Year") != "Year")
     for c in FLIGHT_KEY:
         cond = cond & filled(c)
-    kept = flights.where(cond)
-    others = [c for c in kept.columns if c not in FLIGHT_KEY + ["record_id"]]
-    per_record = kept.groupBy(*FLIGHT_KEY, "record_id").agg(*[F.any_value(c).alias(c) for c in others])
-    row = F.struct(*[F.col(c) for c in ["record_id"] + others])
-    latest = per_record.groupBy(*FLIGHT_KEY).agg(
-        F.max_by(row, F.struct("landed_at", "record_id")).alias("r"),
-        F.count(F.lit(1)).alias("versions"))
-    return latest.select(*FLIGHT_KEY, "r.*", "versions")
+    per_record = dedupe_records(flights.where(cond)).drop("copies")
+    winners = per_record.select(*FLIGHT_KEY, "landed_at", "record_id").groupBy(*FLIGHT_KEY).agg(
+        F.max(F.struct("landed_at", "record_id")).alias("w"), F.count(F.lit(1)).alias("versions"))
+    winners = winners.select(*FLIGHT_KEY, F.col("w.record_id").alias("record_id"), "versions")
+    return per_record.join(winners, FLIGHT_KEY + ["record_id"])
 
 
 def latest_flight_versions(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
