@@ -1,0 +1,13 @@
+"""Generic relational helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def secondary_sort(df: DataFrame, group_cols: list[str], order_cols: list[str], n: int | None = None) -> DataFrame:
+    """Put each group's rows together in one partition, ordered by the group columns then
+    ``order_cols``: a hash partitioning on the groups with a sort inside each partition
+    (no global order across partitions)."""
+    parts = df.repartition(n, *group_cols) if n else df.repartition(*group_cols)
+    return parts.sortWithinPartitions(*group_cols, *order_cols)

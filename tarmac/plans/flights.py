@@ -6,7 +6,7 @@ missing value, and nothing is trimmed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import keys as K
@@ -234,6 +234,22 @@ def carrier_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
                      F.count("delay").cast("double")).alias("on_time_share"))
 
 
+def carrier_on_time_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Carriers ranked within each calendar month of the flight date by the share of timed
+    arrivals (numeric ArrDelayMinutes, flag Cancelled without '1') less than 15 minutes
+    late; ties by carrier in byte order. Columns: year, month, carrier, timed_flights,
+    on_time_share, rank. The ranking window holds one row per carrier and month."""
+    f = _flights(spark, root)
+    rows = f.where(filled("UniqueCarrier") & ~flag_raised("Cancelled")).select(
+        F.col("UniqueCarrier").alias("carrier"), as_date("FlightDate").alias("day"),
+        as_number("ArrDelayMinutes").alias("delay")).where(F.col("day").isNotNull() & F.col("delay").isNotNull())
+    per = rows.groupBy(F.year("day").alias("year"), F.month("day").alias("month"), "carrier").agg(
+        F.count(F.lit(1)).alias("timed_flights"),
+        (F.count(F.when(F.col("delay") < 15, 1)) / F.count(F.lit(1))).alias("on_time_share"))
+    order = Window.partitionBy("year", "month").orderBy(F.col("on_time_share").desc(), F.col("carrier"))
+    return per.withColumn("rank", F.row_number().over(order).cast("int"))
+
+
 def delay_by_origin_airport(spark: SparkSession, root: str) -> DataFrame:
     """Per origin airport (codes upper-cased): departures, mean departure and arrival
     delays, and the share of timed arrivals at least 15 minutes late."""
@@ -370,6 +386,15 @@ SELECT carrier, year(day)::INTEGER AS year, month(day)::INTEGER AS month, count(
        (count(*) FILTER (WHERE delay < 15) / nullif(count(delay), 0))::DOUBLE AS on_time_share
 FROM r WHERE day IS NOT NULL GROUP BY 1, 2, 3"""
 
+CARRIER_ON_TIME_RANKING_SQL = f"""WITH r AS (
+  SELECT UniqueCarrier AS carrier, {D.as_date('FlightDate')} AS day, {D.as_number('ArrDelayMinutes')} AS delay
+  FROM flight_records WHERE {D.filled('UniqueCarrier')} AND NOT {D.raised('Cancelled')}),
+p AS (
+  SELECT year(day)::INTEGER AS year, month(day)::INTEGER AS month, carrier, count(*)::BIGINT AS timed_flights,
+         (count(*) FILTER (WHERE delay < 15) / count(*))::DOUBLE AS on_time_share
+  FROM r WHERE day IS NOT NULL AND delay IS NOT NULL GROUP BY 1, 2, 3)
+SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY on_time_share DESC, carrier)::INTEGER AS rank FROM p"""
+
 DELAY_BY_ORIGIN_AIRPORT_SQL = f"""WITH r AS (
   SELECT upper(Origin) AS origin, {D.as_number('DepDelayMinutes')} AS dep, {D.as_number('ArrDelayMinutes')} AS arr
   FROM flight_records

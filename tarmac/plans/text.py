@@ -101,12 +101,13 @@ def word_count_per_line(spark: SparkSession, root: str, filtered: bool = True) -
 
 
 def word_count_per_file(spark: SparkSession, root: str, filtered: bool = True) -> DataFrame:
-    """Per-line tallies merged into per-file totals: file_name, word, count."""
-    per_line = _tokens_of(spark, root, ["file_name", "line_id"])
+    """Per-file word totals: file_name, word, count. The tallies of each task are merged
+    by the partial aggregation before the shuffle, which is what merging per-line tallies
+    into file totals computes, without shuffling the per-line tallies themselves."""
+    toks = _tokens_of(spark, root, ["file_name"])
     if filtered:
-        per_line = words.keep_initials(per_line)
-    partial = words.count_words(per_line, by=["file_name", "line_id"])
-    return words.merge_counts(partial, by=["file_name"])
+        toks = words.keep_initials(toks)
+    return words.count_words(toks, by=["file_name"])
 
 
 def word_count_per_source(spark: SparkSession, root: str, filtered: bool = False) -> DataFrame:

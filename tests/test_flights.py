@@ -177,3 +177,21 @@ def test_quantiles_are_ordered_values_within_rank_error(spark, small):
             lo = vs.index(v) + 1
             hi = len(vs) - vs[::-1].index(v)
             assert lo - 0.01 * len(vs) <= target <= hi + 0.01 * len(vs)
+
+
+def test_format_stats_lines(spark):
+    stats = spark.createDataFrame([(85.0, 5, 17.0)], "total_delay double, total_flights long, avg_delay double")
+    assert [r.line for r in L.format_stats(stats).collect()] == [
+        "Total flight delay (mins): 85.0", "Total flights: 5", "Average flight delay (mins): 17.0"]
+
+
+def test_secondary_sort_groups_and_orders(spark):
+    from tarmac.operators.relational import secondary_sort
+    df = spark.createDataFrame([("b", 10), ("a", 2), ("b", 1), ("a", 1), ("c", 5)], "carrier string, month int")
+    parts = secondary_sort(df, ["carrier"], ["month"], 3).rdd.glom().collect()
+    seen = {}
+    for i, part in enumerate(parts):
+        rows = [(r.carrier, r.month) for r in part]
+        assert rows == sorted(rows)
+        for c, _ in rows:
+            assert seen.setdefault(c, i) == i
