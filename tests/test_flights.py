@@ -195,3 +195,17 @@ def test_secondary_sort_groups_and_orders(spark):
         assert rows == sorted(rows)
         for c, _ in rows:
             assert seen.setdefault(c, i) == i
+
+
+def test_distinct_tails_estimate_within_five_percent(spark, data_root):
+    import os
+    from tarmac.functions.typed import as_int, filled
+    root = os.path.join(data_root, "sf0.01")
+    est = {r.carrier: (r.flights, r.tails_estimate) for r in flights.approx_distinct_tails_per_carrier(spark, root).collect()}
+    f = flights.tables.flight_records(spark, root)
+    exact = f.where(filled("UniqueCarrier") & filled("TailNum") & as_int("Year").isNotNull()) \
+        .groupBy("UniqueCarrier").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("TailNum").alias("d")).collect()
+    assert len(exact) == len(est)
+    for r in exact:
+        flights_, tails = est[r.UniqueCarrier]
+        assert flights_ == r.n and abs(tails - r.d) <= 0.05 * r.d
