@@ -118,6 +118,36 @@ def multi_leg_itineraries(spark: SparkSession, root: str, origin: str = "ORD", d
     return direct.unionByName(two).unionByName(three)
 
 
+def _minutes(hhmm: str):
+    """Minutes after midnight of an hhmm integer (2400 is 1440)."""
+    return (F.floor(F.col(hhmm) / 100) * 60 + F.col(hhmm) % 100).cast("int")
+
+
+def hub_connection_windows(spark: SparkSession, root: str, windows: tuple[int, ...] = (30, 60, 120)) -> DataFrame:
+    """For each airport and hour of arrival, the mean number of departures leaving that
+    airport on the same FlightDate within each window after an arrival, for judging how
+    well arrivals connect. Legs follow the two-leg rules over the whole history; airport
+    codes are upper-cased; times are hhmm clock times of one day.
+
+    Arrivals and departures are reduced to per (date, airport, minute) counts; a window
+    sum over the following ``w`` minutes of each (date, airport), at most 1441 rows, gives
+    the departures within reach of each arrival minute. Columns: hub, arrival_hour,
+    arrivals, and ``avg_within_<w>`` for each window."""
+    legs = L.usable_legs(_flights(spark, root), "0001-01-01", "9999-12-31")
+    arr = legs.groupBy("flight_date", F.upper("dest").alias("hub"), _minutes("arr_time").alias("m")) \
+        .agg(F.count(F.lit(1)).alias("n_arr"), F.lit(0).cast("long").alias("n_dep"))
+    dep = legs.groupBy("flight_date", F.upper("origin").alias("hub"), _minutes("dep_time").alias("m")) \
+        .agg(F.lit(0).cast("long").alias("n_arr"), F.count(F.lit(1)).alias("n_dep"))
+    per_minute = arr.unionByName(dep).groupBy("flight_date", "hub", "m") \
+        .agg(F.sum("n_arr").alias("n_arr"), F.sum("n_dep").alias("n_dep"))
+    ahead = [F.coalesce(F.sum("n_dep").over(Window.partitionBy("flight_date", "hub").orderBy("m")
+                                           .rangeBetween(1, w)), F.lit(0)).alias(f"c{w}") for w in windows]
+    reach = per_minute.select("hub", "m", "n_arr", *ahead).where(F.col("n_arr") > 0)
+    return reach.groupBy("hub", F.floor(F.col("m") / 60).cast("int").alias("arrival_hour")).agg(
+        F.sum("n_arr").cast("long").alias("arrivals"),
+        *[(F.sum(F.col("n_arr") * F.col(f"c{w}")) / F.sum("n_arr")).alias(f"avg_within_{w}") for w in windows])
+
+
 # --- monthly delay ------------------------------------------------------------------------
 
 def monthly_avg_delay(spark: SparkSession, root: str, year: str = "2008") -> DataFrame:
@@ -386,6 +416,22 @@ SELECT carrier, year(day)::INTEGER AS year, month(day)::INTEGER AS month, count(
        (count(*) FILTER (WHERE delay < 15) / nullif(count(delay), 0))::DOUBLE AS on_time_share
 FROM r WHERE day IS NOT NULL GROUP BY 1, 2, 3"""
 
+HUB_CONNECTION_WINDOWS_SQL = f"""WITH {D.usable_legs_cte('0001-01-01', '9999-12-31')},
+m AS (SELECT flight_date, upper(origin) AS o, upper(dest) AS d,
+             (floor(dep_time / 100) * 60 + dep_time % 100)::INTEGER AS dm,
+             (floor(arr_time / 100) * 60 + arr_time % 100)::INTEGER AS am FROM legs),
+c AS (
+  SELECT a.d AS hub, a.am, a.flight_date, a.ctid,
+         count(b.dm) FILTER (WHERE b.dm > a.am AND b.dm <= a.am + 30) AS c30,
+         count(b.dm) FILTER (WHERE b.dm > a.am AND b.dm <= a.am + 60) AS c60,
+         count(b.dm) FILTER (WHERE b.dm > a.am AND b.dm <= a.am + 120) AS c120
+  FROM (SELECT *, row_number() OVER () AS ctid FROM m) a
+  LEFT JOIN m b ON b.flight_date = a.flight_date AND b.o = a.d AND b.dm > a.am AND b.dm <= a.am + 120
+  GROUP BY a.d, a.am, a.flight_date, a.ctid)
+SELECT hub, (am // 60)::INTEGER AS arrival_hour, count(*)::BIGINT AS arrivals,
+       avg(c30)::DOUBLE AS avg_within_30, avg(c60)::DOUBLE AS avg_within_60, avg(c120)::DOUBLE AS avg_within_120
+FROM c GROUP BY 1, 2"""
+
 CARRIER_ON_TIME_RANKING_SQL = f"""WITH r AS (
   SELECT UniqueCarrier AS carrier, {D.as_date('FlightDate')} AS day, {D.as_number('ArrDelayMinutes')} AS delay
   FROM flight_records WHERE {D.filled('UniqueCarrier')} AND NOT {D.raised('Cancelled')}),
