@@ -209,3 +209,32 @@ def test_distinct_tails_estimate_within_five_percent(spark, data_root):
     for r in exact:
         flights_, tails = est[r.UniqueCarrier]
         assert flights_ == r.n and abs(tails - r.d) <= 0.05 * r.d
+
+
+def test_multi_leg_itineraries_equal_brute_force(spark, small):
+    legs = [r for r in L.usable_legs(flights.tables.flight_records(spark, small)).collect()]
+    by_day = {}
+    for r in legs:
+        by_day.setdefault(r.flight_date, []).append(
+            (r.record_id, r.origin.upper(), r.dest.upper(), r.dep_time, r.arr_time, r.delay))
+    expected = []
+    for day, day_legs in by_day.items():
+        def extend(path):
+            last = path[-1]
+            if last[2] == "JFK":
+                stops = [path[0][1]] + [p[2] for p in path]
+                expected.append((day, len(path), "-".join(stops), tuple(p[0] for p in path),
+                                 path[0][3], last[4], round(sum(p[5] for p in path), 6)))
+                return
+            if len(path) == 3:
+                return
+            seen = {path[0][1]} | {p[2] for p in path}
+            for nxt in day_legs:
+                if nxt[1] == last[2] and nxt[3] > last[4] and nxt[2] not in seen:
+                    extend(path + [nxt])
+        for first in day_legs:
+            if first[1] == "ORD" and first[2] != "ORD":
+                extend([first])
+    got = [(r.flight_date, r.legs, r.route, tuple(r.record_ids), r.dep_time, r.arr_time, round(r.total_delay, 6))
+           for r in flights.multi_leg_itineraries(spark, small).collect()]
+    assert sorted(got) == sorted(expected)

@@ -33,3 +33,24 @@ def test_pagerank_matches_dense_solution(spark):
     for node in nodes:
         assert abs(ranks[node] - r[idx[node]]) <= 1e-6 * r[idx[node]]
     assert abs(sum(ranks.values()) - 1) < 1e-9
+
+
+def test_airport_rank_on_routes_matches_dense_solution(spark, small):
+    from tarmac.plans import network
+    from tarmac.sources import tables
+    edges = network.route_edges(tables.flight_records(spark, small)).collect()
+    ranks = {r.airport: r.rank for r in network.airport_rank(spark, small).collect()}
+    nodes = sorted({e.src for e in edges} | {e.dst for e in edges})
+    assert sorted(ranks) == nodes
+    idx = {n: i for i, n in enumerate(nodes)}
+    n = len(nodes)
+    m = np.zeros((n, n))
+    for e in edges:
+        m[idx[e.src], idx[e.dst]] += e.weight
+    out = m.sum(1)
+    r = np.full(n, 1 / n)
+    for _ in range(3000):
+        flow = (r[out > 0, None] * m[out > 0] / out[out > 0, None]).sum(0)
+        r = 0.15 / n + 0.85 * (flow + r[out == 0].sum() / n)
+    for node in nodes:
+        assert abs(ranks[node] - r[idx[node]]) <= 1e-4 * r[idx[node]]

@@ -155,3 +155,16 @@ def test_corpus_stats_on_empty_input(spark):
     lines = _lines(spark, ["", "   ", "\t"])
     tokless = lines.where(F.size(tokens("line")) == 0).count()
     assert tokless == 3
+
+
+def test_frequent_words_on_corpus_against_exact_counts(spark, small):
+    exact = {r.word: r["count"] for r in words.count_words(words.tokenize(text.tables.text_lines(spark, small))).collect()}
+    total = sum(exact.values())
+    got = {r.word: r.est_count for r in text.approx_frequent_words(spark, small).collect()}
+    for w, c in exact.items():
+        if c >= 0.001 * total:
+            assert w in got
+        if c < 0.0005 * total:
+            assert w not in got
+    for w, est in got.items():
+        assert abs(est - exact[w]) <= 0.0005 * total
