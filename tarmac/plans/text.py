@@ -75,10 +75,10 @@ def filtered_word_count(spark: SparkSession, root: str) -> DataFrame:
 
 def bucketed_word_count(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Filtered word counts with their initial-letter bucket (0..4 for m..q), written as
-    one sorted ``word<TAB>count`` file set per non-empty bucket under ``output``."""
+    one ``word<TAB>count`` file per non-empty bucket under ``output``, sorted by word."""
     output = output or new_output_path(spark, "bucketed_word_count")
     counts = words.with_bucket(filtered_word_count(spark, root))
-    text.write_bucketed_text(counts, output, "bucket", "word", "count")
+    text.write_bucketed_text(counts, output, "bucket", "word", "count", one_file_per_bucket=True)
     back = spark.read.text(output)
     parts = F.split("value", "\t", 2)
     return back.select(F.col("bucket").cast("int"), F.get(parts, 0).alias("word"),

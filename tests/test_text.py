@@ -107,6 +107,18 @@ def test_line_listing_keeps_repeats_in_byte_order(spark, scratch):
     assert [w[:-2] for w in written] == sorted(x.encode("utf-8") for x in LINES)
 
 
+def test_bucketed_job_writes_one_sorted_file_per_bucket(spark, small, scratch):
+    out = os.path.join(scratch, "job")
+    result = text.bucketed_word_count(spark, small, out)
+    folders = sorted(d for d in os.listdir(out) if d.startswith("bucket="))
+    assert folders == sorted(f"bucket={b}" for b in {r.bucket for r in result.collect()})
+    for d in folders:
+        parts = [p for p in os.listdir(os.path.join(out, d)) if p.startswith("part-")]
+        assert len(parts) == 1
+        keys = [x.split(b"\t")[0] for x in open(os.path.join(out, d, parts[0]), "rb").read().splitlines()]
+        assert keys and keys == sorted(keys)
+
+
 def test_bucketed_write_has_no_empty_files(spark, scratch):
     out = os.path.join(scratch, "buckets")
     counts = spark.createDataFrame([(1, "nb", 2), (1, "Na", 1), (3, "pz", 4)], "bucket int, word string, count long")
