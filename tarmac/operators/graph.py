@@ -53,7 +53,6 @@ def hop_distances(edges: DataFrame, start: str, src: str = "src", dst: str = "ds
     """``node, legs``: the least number of directed edges from ``start`` to each
     reachable node (0 for ``start`` itself when it is a node), by breadth-first
     frontier expansion."""
-    spark = edges.sparkSession
     e = _cut(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).distinct())
     nodes = e.select(F.col("u").alias("node")).unionByName(e.select(F.col("v").alias("node"))).distinct()
     frontier = nodes.where(F.col("node") == start)
@@ -68,7 +67,6 @@ def hop_distances(edges: DataFrame, start: str, src: str = "src", dst: str = "ds
         grown = visited.unionByName(nxt.withColumn("legs", F.lit(level)))
         visited = _cut(grown) if level % 4 == 0 else _keep(grown)
         frontier = nxt
-    del spark
     return visited.select("node", F.col("legs").cast("int"))
 
 

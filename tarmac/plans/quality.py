@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.typed import NUMBER_FORM, as_date, as_int, as_number, filled, flag_raised, flag_value, utc_date
+from tarmac.functions.typed import NUMBER_FORM, as_date, as_int, as_number, filled, flag_value, utc_date
 from tarmac.plans import duck as D
 from tarmac.schema import FLIGHT_FIELDS
 from tarmac.session import new_output_path
