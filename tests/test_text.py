@@ -180,3 +180,32 @@ def test_frequent_words_on_corpus_against_exact_counts(spark, small):
             assert w not in got
     for w, est in got.items():
         assert abs(est - exact[w]) <= 0.0005 * total
+
+
+def test_file_reads_do_not_depend_on_split_size(spark, scratch):
+    folder = os.path.join(scratch, "in")
+    _write_corpus(folder, LINES)
+    before_offsets = sorted(tuple(r) for r in textio.read_lines_with_offsets(spark, folder).collect())
+    before_counts = sorted(tuple(r) for r in text.word_count_files(spark, folder, os.path.join(scratch, "a")).collect())
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4")
+    try:
+        after_offsets = sorted(tuple(r) for r in textio.read_lines_with_offsets(spark, folder).collect())
+        after_counts = sorted(tuple(r) for r in text.word_count_files(spark, folder, os.path.join(scratch, "b")).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert after_offsets == before_offsets and after_counts == before_counts == sorted(EXPECTED)
+
+
+def test_merge_word_tallies_folds_batches(spark, scratch):
+    from tarmac.sources.versioned import VersionedTable
+    lines = _lines(spark)
+    old, new = lines.where("line_id < 3"), lines.where("line_id >= 3")
+    totals = os.path.join(scratch, "totals")
+    VersionedTable(spark, totals).write(words.count_words(words.tokenize(old)))
+    before = sorted(tuple(r) for r in VersionedTable(spark, totals).read().collect())
+    unchanged = text.merge_word_tallies(spark, totals, lines.where("line_id < 0"))
+    assert sorted(tuple(r) for r in unchanged.collect()) == before
+    merged = text.merge_word_tallies(spark, totals, new)
+    assert sorted(tuple(r) for r in merged.collect()) == sorted(EXPECTED)
+    assert VersionedTable(spark, totals).versions() == [0, 1, 2]
