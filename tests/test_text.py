@@ -209,3 +209,15 @@ def test_merge_word_tallies_folds_batches(spark, scratch):
     merged = text.merge_word_tallies(spark, totals, new)
     assert sorted(tuple(r) for r in merged.collect()) == sorted(EXPECTED)
     assert VersionedTable(spark, totals).versions() == [0, 1, 2]
+
+
+def test_tokenize_lines_law(spark, small):
+    toks = text.tokenize_lines(spark, small)
+    joined = toks.groupBy("line_id").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("position", "word"))), lambda s: s["word"]),
+                     " ").alias("joined"))
+    lines = text.tables.text_lines(spark, small).select(
+        "line_id", F.trim(F.regexp_replace("line", r"[ \t\n\r\f]+", " ")).alias("norm"))
+    lines = lines.select("line_id", F.regexp_replace("norm", r"^ +| +$", "").alias("norm")).where(F.col("norm") != "")
+    mismatched = lines.join(joined, "line_id", "full_outer").where(~F.col("norm").eqNullSafe(F.col("joined")))
+    assert mismatched.count() == 0
