@@ -238,3 +238,9 @@ def test_multi_leg_itineraries_equal_brute_force(spark, small):
     got = [(r.flight_date, r.legs, r.route, tuple(r.record_ids), r.dep_time, r.arr_time, round(r.total_delay, 6))
            for r in flights.multi_leg_itineraries(spark, small).collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_monthly_scan_reads_only_needed_columns(spark, small):
+    plan = _plan(flights.monthly_avg_delay(spark, small))
+    assert "ReadSchema: struct<Year:string,Month:string,UniqueCarrier:string,ArrDelayMinutes:string,Cancelled:string>" in plan
+    assert "partial_sum" in plan and "BatchEvalPython" not in plan

@@ -221,3 +221,10 @@ def test_tokenize_lines_law(spark, small):
     lines = lines.select("line_id", F.regexp_replace("norm", r"^ +| +$", "").alias("norm")).where(F.col("norm") != "")
     mismatched = lines.join(joined, "line_id", "full_outer").where(~F.col("norm").eqNullSafe(F.col("joined")))
     assert mismatched.count() == 0
+
+
+def test_word_count_plans_stay_in_the_jvm(spark, small):
+    for job in [text.filtered_word_count, text.word_count_per_file, text.duplicate_line_counts, text.top_words]:
+        plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+        assert "partial_count" in plan or "partial_sum" in plan
