@@ -163,7 +163,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         F.min("doc_id").alias("rep"), F.min(F.struct("doc_id", "bands", "text_bytes")).alias("first")), "classes")
     banded = classes.where("rep is not null").select("rep", F.explode("first.bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("rep").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    near = banded.join(buckets, "band").select(F.col("least").alias("a"), F.col("rep").alias("b"))
+    met = banded.join(buckets, "band").groupBy("rep").agg(F.collect_set("least").alias("leasts"))
+    near = met.select("rep", F.array_min("leasts").alias("a"), "leasts").select(
+        "a", F.explode(F.array_union("leasts", F.array("rep"))).alias("b")).distinct()
     clusters = components(near)
 
     members = clusters.join(classes.select(F.col("rep").alias("node"), "first.text_bytes"), "node") \
