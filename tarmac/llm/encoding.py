@@ -2,9 +2,10 @@
 
 Texts are cut where their content says so, which makes equal passages fall into equal chunks in
 every document. Running hashes name the chunks; a task encodes those it has not met and copies the
-ids of the others. A chunk normally begins at white space, where encoders split texts anyway. Long
-runs without white space are cut by a rolling hash, and each such cut is then checked: where
-encoding both sides together gives other ids, the chunks are joined and encoded again.
+ids of the others. A chunk normally begins at white space or at a stop after a letter, where the
+tokenizers meant here split texts before they merge. Long runs without such a place are cut by a
+rolling hash, and each of these cuts is then checked: where encoding both sides together gives other
+ids, the chunks are joined and encoded again.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
@@ -30,6 +32,10 @@ LONG_RUN = 1_024
 ROLLING = 16
 """Bytes that the rolling hash covers."""
 
+STOP, LETTER = np.zeros(256, bool), np.zeros(256, bool)
+STOP[list(b".,;:!?")] = True
+LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Content of a tokenizer's JSON file; ``folder`` defaults to the variable TOKENIZER_DIR."""
@@ -38,7 +44,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def joins(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Where a run of ASCII white space begins after another character, and where rows begin.
+    """Where a run of ASCII white space begins after another character, where a stop or comma follows
+    an ASCII letter, and where rows begin.
 
     Characters whose bytes could be other Unicode white space do not count as such a character, since
     encoders may take white space together."""
@@ -50,6 +57,7 @@ def joins(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
     wide = at[data[at - 1] >= 0x80]
     two, three = data[np.maximum(wide - 2, 0)], data[np.maximum(wide - 3, 0)]
     cut[wide[(two == 0xC2) | (three == 0xE1) | (three == 0xE2) | (three == 0xE3)]] = False
+    cut[1:] |= STOP[data[1:]] & LETTER[data[:-1]]
     cut = np.append(cut, False)
     cut[rows] = True
     return np.flatnonzero(cut[:-1])
@@ -119,7 +127,11 @@ class ChunkEncoder:
         data, rows = text_bytes(texts)
         starts = self.chunk_starts(data, rows)
         ends = np.append(starts[1:], len(data))[:len(starts)]
-        hashes, first, chunk = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        chunk, hashes = pd.factorize(span_hashes(data, starts, ends))
+        first = np.empty(len(hashes), np.int64)
+        first[chunk[::-1]] = np.arange(len(chunk))[::-1]
+        order = np.argsort(hashes)
+        hashes, first = hashes[order], first[order]
         if len(self.keys) + len(hashes) > REMEMBERED:
             self.forget()
         at = np.searchsorted(self.keys, hashes)
@@ -134,7 +146,9 @@ class ChunkEncoder:
             self.places = np.insert(self.places, at[new], len(self.ends) - 1 + np.arange(len(found)))
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, lengths.sum())])
-        place = self.places[np.searchsorted(self.keys, hashes)][chunk]
+        place = np.empty(len(hashes), np.int64)
+        place[order] = self.places[np.searchsorted(self.keys, hashes)]
+        place = place[chunk]
         lengths = self.ends[place + 1] - self.ends[place]
         offsets = np.concatenate([[0], np.cumsum(lengths)])
         ids = self.ids[np.arange(offsets[-1]) + np.repeat(self.ends[place] - offsets[:-1], lengths)]

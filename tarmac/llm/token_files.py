@@ -20,15 +20,15 @@ from tarmac.session import new_output_path
 from tarmac.sources.tables import read_table
 
 END = 2
-SCHEMA = "doc_id long, first long, ids array<int>"
+SCHEMA = "doc_id long, first long, n_tokens int, ids array<int>"
 
 
 def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int = END) -> None:
     """Write the ids of ``docs`` (``doc_id, text``) to ORC files under ``path``, which must not exist.
 
     Rows are in ascending order of ``doc_id`` within and across files. ``ids`` end with ``end_id``,
-    the only id of a null or empty text; ``first`` counts the ids before it in its file. Rows
-    without an id come first, and repeated ids follow each other."""
+    the only id of a null or empty text; ``first`` counts the ids before them in their file. Ids hardly
+    shrink beyond their run-length coding, so stripes are not compressed again. Rows without an id come first, and repeated ids follow each other."""
 
     def encode_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode: ChunkEncoder = encoder(definition)
@@ -39,18 +39,18 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
                 ids = np.insert(ids, rows[1:], end_id)
                 rows = rows + np.arange(len(rows))
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc_id"), pa.array(total + rows[:-1]),
+                    [piece.column("doc_id"), pa.array(total + rows[:-1]), pa.array(np.diff(rows).astype(np.int32)),
                      pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)), pa.array(ids))],
-                    names=["doc_id", "first", "ids"])
+                    names=["doc_id", "first", "n_tokens", "ids"])
                 total += int(rows[-1])
 
     docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").orderBy("doc_id") \
         .mapInArrow(encode_sorted, SCHEMA).write \
-        .option("orc.bloom.filter.columns", "doc_id").option("orc.compress", "ZSTD").orc(path)
+        .option("orc.bloom.filter.columns", "doc_id").option("orc.compress", "NONE").orc(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id, first, ids`` of the files under ``path``; filters on ``doc_id`` skip stripes."""
+    """``doc_id, first, n_tokens, ids`` of the files under ``path``; filters on ``doc_id`` skip stripes."""
     return spark.read.schema(SCHEMA).orc(path)
 
 
@@ -72,8 +72,8 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
 
     stored = read_token_files(spark, path).select(F.col("_metadata.file_name").alias("file"), "doc_id", "first", "ids")
     measured = stored.mapInArrow(measure, "file string, doc_id long, first long, n_tokens long, ids_crc32 long")
-    totals = spark.read.schema(SCHEMA).orc(path).groupBy(F.col("_metadata.file_name").alias("file")) \
-        .agg(F.max(F.col("first") + F.size("ids")).alias("total"))
+    totals = read_token_files(spark, path).groupBy(F.col("_metadata.file_name").alias("file")) \
+        .agg(F.max(F.col("first") + F.col("n_tokens")).alias("total"))
     before = totals.select("file", F.coalesce(F.sum("total").over(
         Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
     return measured.join(before, "file").select(
