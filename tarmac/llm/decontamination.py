@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.words import SPACE, Words, pieces, shingles, span_hashes, text_bytes, word_bounds
+from tarmac.llm.words import SPACE, Words, map_texts, pieces, shingles, span_hashes, text_bytes, word_bounds
 from tarmac.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -133,7 +133,8 @@ def search(docs: DataFrame, items: Items) -> DataFrame:
                         [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()))],
                         names=["doc_id", "item_id", "similarity", "first_word", "n_shingles"])
 
-    return docs.mapInArrow(scan, "doc_id long, item_id long, similarity double, first_word long, n_shingles long")
+    return map_texts(docs, scan,
+                     "doc_id long, item_id long, similarity double, first_word long, n_shingles long")
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from tarmac.llm.words import BYTE_VALUES, SPACE, pieces, powers, span_hashes, text_bytes
+from tarmac.llm.words import BYTE_VALUES, SPACE, map_texts, pieces, powers, span_hashes, text_bytes
 from tarmac.sources.tables import read_table
 
 REMEMBERED = 1_500_000
@@ -157,7 +157,10 @@ class ChunkEncoder:
 
 @lru_cache(maxsize=2)
 def encoder(definition: str) -> ChunkEncoder:
-    """The task's encoder for a tokenizer; tasks that share a Python worker share what it remembers."""
+    """The task's encoder for a tokenizer; tasks that share a Python worker share what it remembers.
+
+    Spark runs a task on every core, so the tokenizer starts no threads of its own."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return ChunkEncoder(definition)
 
 
@@ -173,7 +176,7 @@ def encoded(docs: DataFrame, definition: str, schema: str,
                 ids, rows = encode(piece.column("text"))
                 yield pa.RecordBatch.from_arrays(result(encode, piece, ids, rows), names=names)
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(run, schema)
+    return map_texts(docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text"), run, schema)
 
 
 def encode_documents(docs: DataFrame, definition: str) -> DataFrame:

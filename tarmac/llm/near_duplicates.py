@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.components import components
 from tarmac.llm.stored import stored
-from tarmac.llm.words import BASE, mix, pieces, row_sets, shingles, text_bytes, words
+from tarmac.llm.words import BASE, map_texts, mix, pieces, row_sets, shingles, text_bytes, words
 from tarmac.sources.tables import read_table
 
 PERMUTATIONS = 75
@@ -84,7 +84,7 @@ def sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.ravel().view(np.int64)))],
                     names=["doc_id", "n_shingles", "text_bytes", "set_key", "bands"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sketch, SKETCH)
+    return map_texts(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), sketch, SKETCH)
 
 
 def linked_sets(sets: np.ndarray, offsets: np.ndarray, percent: int) -> np.ndarray:

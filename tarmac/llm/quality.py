@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.stored import stored
-from tarmac.llm.words import pieces, text_bytes
+from tarmac.llm.words import map_texts, pieces, text_bytes
 from tarmac.sources.tables import read_table
 
 ORDER = 4
@@ -30,6 +30,9 @@ QUANTILE = 0.995
 ENOUGH = 100
 """Trusted documents that a language needs for a limit of its own."""
 
+LANGUAGES = 1_000
+"""Most languages with limits of their own, those with the most trusted documents."""
+
 
 def character_classes() -> np.ndarray:
     """The class of every UTF-8 byte: each small letter, all capitals, digits, line ends, spaces,
@@ -93,16 +96,12 @@ def count_runs(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
             for piece in pieces(batch):
                 codes, runs = pd.factorize(run_codes(piece.column("text"))[0])
-                found.append(pd.Series(np.bincount(codes, minlength=len(runs)), index=runs))
-            if found:
-                total = pd.concat(found).groupby(level=0).sum()
-                yield pa.RecordBatch.from_arrays([pa.array(total.index.to_numpy(np.int64)), pa.array(total.to_numpy(np.int64))],
-                                                 names=["run", "n"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(runs), pa.array(np.bincount(codes, minlength=len(runs)))], names=["run", "n"])
 
-    return docs.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    return map_texts(docs.select("text"), count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
 
 
 def discounts(counts: dict[int, int]) -> list[float]:
@@ -160,7 +159,7 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
                     [piece.column("doc_id"), piece.column("lang"), pa.array(np.exp(-mean), mask=size == 0)],
                     names=["doc_id", "lang", "perplexity"])
 
-    return docs.mapInArrow(score, "doc_id long, lang string, perplexity double")
+    return map_texts(docs, score, "doc_id long, lang string, perplexity double")
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
@@ -169,21 +168,21 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, quantile: float = QUANT
     Trusted text is that of documents which ``labels`` (``doc_id, quality``) mark with quality 1. A
     document is kept when its perplexity is at most ``most``, the ``quantile`` of its language's trusted
     documents. A null or rare language, with fewer than 100 trusted documents, takes the quantile over
-    all of them. Without any trusted document, everything with text is kept.
+    all of them. The texts are joined with the trusted ids in the same way at every size. Without any trusted document, everything with text is kept.
 
     Null and empty texts have no perplexity and are not kept. Repeated rows get equal results, a row
     without an id is judged like any other, and other columns are ignored."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string"))
     trusted = labels.where("quality = 1").select(F.col("doc_id").cast("long")).distinct()
-    model = fit(texts.join(trusted, "doc_id", "left_semi"))
+    model = fit(texts.join(trusted.hint("merge"), "doc_id", "left_semi"))
     scores = stored(perplexities(texts, model), "perplexities")
     known = scores.join(trusted, "doc_id", "left_semi").where("perplexity is not null")
     limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)).alias("own")
     limits = known.where("lang is not null").groupBy("lang").agg(limit, F.count(F.lit(1)).alias("n")) \
-        .where(F.col("n") >= ENOUGH).drop("n")
+        .where(F.col("n") >= ENOUGH).orderBy(F.desc("n"), "lang").limit(LANGUAGES).drop("n")
     overall = known.agg(limit).first()[0]
     most = F.coalesce("own", F.lit(overall).cast("double"), F.lit(float("inf")))
-    return scores.join(limits, "lang", "left").select("doc_id", "lang", "perplexity", most.alias("most")) \
+    return scores.join(F.broadcast(limits), "lang", "left").select("doc_id", "lang", "perplexity", most.alias("most")) \
         .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("most"), F.lit(False)))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.encoding import ChunkEncoder, encoder, tokenizer_file
-from tarmac.llm.words import pieces
+from tarmac.llm.words import map_texts, pieces
 from tarmac.session import new_output_path
 from tarmac.sources.tables import read_table
 
@@ -44,8 +44,8 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
                     names=["doc_id", "first", "n_tokens", "ids"])
                 total += int(rows[-1])
 
-    docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").orderBy("doc_id") \
-        .mapInArrow(encode_sorted, SCHEMA).write \
+    in_order = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").orderBy("doc_id")
+    map_texts(in_order, encode_sorted, SCHEMA).write \
         .option("orc.bloom.filter.columns", "doc_id").option("orc.compress", "NONE").orc(path)
 
 
@@ -71,7 +71,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
                 names=["file", "doc_id", "first", "n_tokens", "ids_crc32"])
 
     stored = read_token_files(spark, path).select(F.col("_metadata.file_name").alias("file"), "doc_id", "first", "ids")
-    measured = stored.mapInArrow(measure, "file string, doc_id long, first long, n_tokens long, ids_crc32 long")
+    measured = map_texts(stored, measure, "file string, doc_id long, first long, n_tokens long, ids_crc32 long")
     totals = read_token_files(spark, path).groupBy(F.col("_metadata.file_name").alias("file")) \
         .agg(F.max(F.col("first") + F.col("n_tokens")).alias("total"))
     before = totals.select("file", F.coalesce(F.sum("total").over(

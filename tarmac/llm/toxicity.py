@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.words import mix, pieces, row_sets, span_hashes, words
+from tarmac.llm.words import map_texts, mix, pieces, row_sets, span_hashes, words
 from tarmac.sources.tables import read_table
 
 SAMPLE = 12_000
@@ -66,7 +66,7 @@ def feature_rows(docs: DataFrame, keep: np.ndarray | None = None) -> DataFrame:
                     [piece.column("toxic"), pa.ListArray.from_arrays(
                         pa.array(offsets.astype(np.int32)), pa.array(values.view(np.int64)))], names=["toxic", "found"])
 
-    return docs.select("toxic", "text").mapInArrow(extract, "toxic boolean, found array<long>")
+    return map_texts(docs.select("toxic", "text"), extract, "toxic boolean, found array<long>")
 
 
 def fit_weights(found: list[np.ndarray], toxic: np.ndarray, prior: float, n_features: int,
@@ -139,7 +139,8 @@ def toxicity_scores(docs: DataFrame, model: Model) -> DataFrame:
                     [piece.column("doc_id"), pa.array(chance), pa.array((chance >= 0.5).astype(np.int32))],
                     names=["doc_id", "score", "predicted"])
 
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(score, "doc_id long, score double, predicted int")
+    return map_texts(docs.select("doc_id", F.col("text").cast("string")), score,
+                     "doc_id long, score double, predicted int")
 
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:

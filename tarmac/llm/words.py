@@ -7,15 +7,19 @@ line feed, vertical tab, form feed and carriage return.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 1_000_000
 """Text handled at once; a single longer text is handled alone."""
 
+BATCH_ROWS = 1_000
+"""Rows that a Python worker gets at once; documents may be long."""
+
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -56,6 +60,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def map_texts(docs: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+              schema: str) -> DataFrame:
+    """``docs.mapInArrow`` with the session's batches kept small, so that memory stays bounded."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return docs.mapInArrow(function, schema)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a text column laid end to end, and where each row starts; null is empty."""
     if isinstance(texts, pa.ChunkedArray):
