@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_FORM = r"^[+-]?[0-9]+$"
-NUMBER_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_FORM = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+INTEGER_FORM = r"^[+-]?[0-9]+\z"
+NUMBER_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_FORM = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 DATE_PATTERN = "yyyy-M-d"
 
 

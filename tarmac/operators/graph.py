@@ -70,52 +70,29 @@ def hop_distances(edges: DataFrame, start: str, src: str = "src", dst: str = "ds
     return visited.select("node", F.col("legs").cast("int"))
 
 
-def _multiply(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Sparse product of transition matrices given as (node, v, p) entries: paths
-    node -> mid -> v, summed per (node, v)."""
-    left = a.select("node", F.col("v").alias("mid"), F.col("p").alias("p1"))
-    right = b.select(F.col("node").alias("mid"), "v", F.col("p").alias("p2"))
-    return left.join(right, "mid").groupBy("node", "v").agg(F.sum(F.col("p1") * F.col("p2")).alias("p"))
-
-
-def _apply(x: DataFrame, m: DataFrame, nodes: DataFrame, const: DataFrame) -> DataFrame:
-    """const + M^T x over all nodes, for x and const given as (node, x)."""
-    flow = x.join(m, "node").groupBy(F.col("v").alias("node")).agg(F.sum(F.col("x") * F.col("p")).alias("inflow"))
-    return nodes.join(const, "node").join(flow, "node", "left") \
-        .select("node", (F.col("x") + F.coalesce("inflow", F.lit(0.0))).alias("x"))
-
-
 def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-                      damping: float = 0.85, tol: float = 1e-11, squarings: int = 5,
-                      max_rounds: int = 500) -> DataFrame:
+                      damping: float = 0.85, tol: float = 1e-7, max_rounds: int = 200) -> DataFrame:
     """``node, rank``: the PageRank vector (sums to 1) with out-edges weighted by
     ``weight`` and the rank of nodes without out-edges spread evenly over all nodes.
 
-    Because that spread equals the uniform teleport, the ranks are the normalised
-    solution of ``x = b + M^T x`` with ``b = (1 - d) / N`` and ``M = d * P`` (zero rows
-    for nodes without out-edges). ``M`` is squared ``squarings`` times into ``M^k``
-    (a sparse product by a join on the middle node; at most N^2 entries), with the
-    matching constant ``c = b + M b + ... + M^(k-1) b``, and ``x <- c + (M^k)^T x`` then
-    advances ``k`` plain steps per round. Each round is checkpointed and rounds stop once
-    the L1 change of the normalised vector is below ``tol``."""
+    Because that spread equals the uniform teleport, the ranks are the normalised solution of
+    ``x = b + d * P^T x`` with ``b = (1 - d) / N``. Each round passes ranks along the edges once;
+    rounds stop when the L1 change of the normalised vector is below ``tol``, which leaves an error
+    of at most ``tol * d / (1 - d)``. Raises an error if ``max_rounds`` do not suffice."""
     e = edges.groupBy(F.col(src).alias("u"), F.col(dst).alias("v")).agg(F.sum(weight).cast("double").alias("w"))
     out_w = e.groupBy("u").agg(F.sum("w").alias("out_weight"))
-    m = _cut(e.join(out_w, "u").select(F.col("u").alias("node"), "v",
-                                       (F.lit(damping) * F.col("w") / F.col("out_weight")).alias("p")))
-    nodes = _cut(m.select("node").unionByName(m.select(F.col("v").alias("node"))).distinct())
-    n = nodes.count()
-    const = _cut(nodes.select("node", F.lit((1.0 - damping) / n).alias("x")))
-    for _ in range(squarings):
-        const = _keep(_apply(const, m, nodes, const))
-        m = _keep(_multiply(m, m))
-    const, m = _cut(const), _cut(m)
-    x = const
+    shares = _cut(e.join(out_w, "u").select(F.col("u").alias("node"), "v",
+                                            (F.lit(damping) * F.col("w") / F.col("out_weight")).alias("p")))
+    nodes = _cut(shares.select("node").unionByName(shares.select(F.col("v").alias("node"))).distinct())
+    base = (1.0 - damping) / max(nodes.count(), 1)
+    ranks = nodes.withColumn("x", F.lit(1.0) * base / (1.0 - damping))
     for i in range(1, max_rounds + 1):
-        new = _apply(x, m, nodes, const)
+        flow = ranks.join(shares, "node").groupBy(F.col("v").alias("node")).agg(F.sum(F.col("x") * F.col("p")).alias("inflow"))
+        new = ranks.join(flow, "node", "left").select(
+            "node", F.col("x").alias("old"), (F.lit(base) + F.coalesce("inflow", F.lit(0.0))).alias("x"))
         new = _cut(new) if i % 4 == 0 else _keep(new)
-        total, change = new.join(x.select("node", F.col("x").alias("old")), "node") \
-            .agg(F.sum("x"), F.sum(F.abs(F.col("x") - F.col("old")))).first()
-        x = new
-        if change / total < tol:
-            break
-    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
+        total, change = new.agg(F.sum("x"), F.sum(F.abs(F.col("x") - F.col("old")))).first()
+        ranks = new.select("node", "x")
+        if total is None or change / total < tol:
+            return ranks.select("node", (F.col("x") / F.lit(total)).alias("rank"))
+    raise RuntimeError(f"ranks still changed by {change / total:.1e} after {max_rounds} rounds")

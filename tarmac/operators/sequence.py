@@ -2,61 +2,34 @@
 
 A window ``row_number()`` over a group sorts that group in a single task, which stalls
 when one group holds a large share of all rows. Here rows are range-partitioned on
-(group, order), so a large group is spread over many consecutive partitions; each
-partition numbers its own rows, and a small table of per-(partition, group) totals gives
-every partition the offset at which its slice of a group starts.
+(group, order), so a large group is spread over many consecutive partitions. Their order is
+written once; a small table of where each partition's slice of a group starts then gives
+every row its number.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tarmac.session import new_output_path
 
-def _local_cumsum(group_cols: list[str], weight_col: str):
-    """Running weight total per group within one partition; rows arrive sorted by
-    (group, order), and a group may continue from one Arrow batch into the next."""
-    def run(batches):
-        last_key, carried = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            g = pdf[group_cols].fillna("\u0000")
-            cum = pdf[weight_col].astype("int64").groupby([g[c] for c in group_cols], sort=False).cumsum()
-            first = tuple(g.iloc[0])
-            if last_key is not None and first == last_key:
-                same = (g == pd.Series(first, index=group_cols)).all(axis=1)
-                cum = cum + same.astype("int64") * carried
-            last_key = tuple(g.iloc[-1])
-            carried = int(cum.iloc[-1])
-            pdf["_end"] = cum.to_numpy()
-            yield pdf
-    return run
 
+def number_within(df: DataFrame, group_cols: list[str], order_col: str) -> DataFrame:
+    """Add ``_n``: the 1-based number of each row within its group in ``order_col`` order.
 
-def number_within(df: DataFrame, group_cols: list[str], order_col: str, weight_col: str | None = None,
-                  partitions: int | None = None) -> DataFrame:
-    """Add ``_first``: the 1-based number of each row within its group in ``order_col``
-    order. With ``weight_col`` a row stands for that many consecutive numbers
-    (``_first`` .. ``_first + weight - 1``). Ties in ``order_col`` are numbered in an
-    arbitrary order."""
+    ``df`` should hold only the columns that the numbering needs: join wide rows afterwards.
+    Ties in ``order_col`` are numbered in an arbitrary order. The sorted rows are stored in the
+    session's shared folder, so both uses of them see the same partitions."""
     spark = df.sparkSession
-    weighted = df if weight_col else df.withColumn("_w", F.lit(1).cast("long"))
-    wcol = weight_col or "_w"
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = weighted.repartitionByRange(n, *group_cols, order_col) \
-        .sortWithinPartitions(*group_cols, order_col) \
-        .withColumn("_pid", F.spark_partition_id())
-    schema = T.StructType(ranged.schema.fields + [T.StructField("_end", T.LongType())])
-    local = ranged.mapInPandas(_local_cumsum(group_cols, wcol), schema=schema)
-    # Per (partition, group) totals; a running sum over partitions gives slice offsets.
-    totals = local.groupBy("_pid", *group_cols).agg(F.max("_end").alias("_slice"))
-    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", *group_cols,
-                            F.coalesce(F.sum("_slice").over(before), F.lit(0)).alias("_offset"))
-    joined = local.join(offsets, ["_pid", *group_cols], "inner")
-    out = joined.withColumn("_first", F.col("_offset") + F.col("_end") - F.col(wcol) + 1) \
-        .drop("_pid", "_end", "_offset")
-    return out if weight_col else out.drop("_w")
+    path = new_output_path(spark, "numbered")
+    ranged = df.repartitionByRange(*group_cols, order_col).sortWithinPartitions(*group_cols, order_col) \
+        .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+    ranged.write.parquet(path)
+    rows = spark.read.schema(ranged.schema).parquet(path)
+    slices = rows.groupBy("_slice", *group_cols).agg(F.min("_row").alias("_start"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows")
+    return rows.join(offsets, ["_slice", *group_cols]) \
+        .withColumn("_n", F.col("_before") + F.col("_row") - F.col("_start") + 1) \
+        .drop("_slice", "_row", "_start", "_before")

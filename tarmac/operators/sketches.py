@@ -1,53 +1,27 @@
-"""Bounded-memory summaries.
-
-``frequent_items`` finds heavy hitters with a mergeable Misra-Gries summary: each task
-keeps at most ``k`` counters while it streams its Arrow batches, the per-task summaries
-are merged by a ``groupBy`` sum, and an estimate is then never above the true count and
-at most ``T / (k + 1)`` below it, ``T`` being the number of items.
-"""
+"""Bounded-memory summaries."""
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _summarize(col: str, k: int):
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            values = pdf[col]
-            total += len(values)
-            summary = summary.add(values.value_counts(), fill_value=0)
-            if len(summary) > k:
-                # Misra-Gries merge: subtract the (k+1)-th largest counter, keep positives.
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"item": summary.index.astype(object),
-                            "est": summary.to_numpy(dtype="int64"),
-                            "total": 0})
-        marker = pd.DataFrame({"item": [None], "est": [0], "total": [total]})
-        yield pd.concat([out, marker], ignore_index=True)
-    return run
-
-
 def frequent_items(items: DataFrame, col: str, support: float = 0.001, error: float = 0.0005) -> DataFrame:
     """Items whose count is at least ``support * T`` are reported, none below
-    ``error * T`` is, and each ``est_count`` lies within ``error * T`` of the true count.
+    ``error * T`` is, and each ``est_count`` lies within ``error * T`` of the true count,
+    ``T`` being the number of items that are not NULL.
 
-    Output columns: ``col`` and ``est_count``."""
+    Spark's frequent-items sketch keeps a bounded number of counters per task and merges them. Its
+    error is at most 3.5 T over that number, which is set so that it stays below a quarter of the
+    distance between ``error`` and ``support``, and of ``error``."""
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
-    k = math.ceil(1.0 / error)
-    summaries = items.select(col).where(F.col(col).isNotNull()).mapInPandas(
-        _summarize(col, k), schema="item string, est long, total long").persist()
-    total = summaries.agg(F.sum("total")).first()[0] or 0
-    merged = (summaries.where(F.col("item").isNotNull())
-              .groupBy("item").agg(F.sum("est").cast("long").alias("est_count")))
-    result = merged.where(F.col("est_count") >= F.lit(error * total)) \
-        .select(F.col("item").alias(col), "est_count")
-    return result
+    tracked = math.ceil(4 * 3.5 / min(error, support - error))
+    most = math.ceil(2 / error)
+    one = items.where(F.col(col).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{col}`, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return one.select("total", F.inline("top")) \
+        .where(F.col("count") >= (support + error) / 2 * F.col("total")) \
+        .select(F.col("item").alias(col), F.col("count").cast("long").alias("est_count"))

@@ -35,6 +35,18 @@ def two_leg_avg_delay(spark: SparkSession, root: str, origin: str = "ORD", dest:
     return stats.select("total_delay", F.col("pairs").alias("total_flights"), "avg_delay")
 
 
+def two_leg_report_files(spark: SparkSession, csv_path: str, output: str | None = None) -> DataFrame:
+    """The two-leg job over flight CSV files: writes its three labelled lines (total delay, pairs,
+    average) as text under ``output`` and returns the same figures as one row."""
+    output = output or new_output_path(spark, "two_leg_report")
+    flights = read_flight_csv(spark, csv_path).withColumn("record_id", F.lit(None).cast("long"))
+    stats = L.connection_stats(L.pair_counts(L.tag_legs(flights))) \
+        .select("total_delay", F.col("pairs").alias("total_flights"), "avg_delay")
+    totals = spark.createDataFrame(stats.collect(), stats.schema)  # one row
+    text.write_lines(L.format_stats(totals).coalesce(1), output)
+    return totals
+
+
 def connecting_flight_pairs(spark: SparkSession, root: str, origin: str = "ORD", dest: str = "JFK",
                             start: str = "2007-06-01", end: str = "2008-05-31") -> DataFrame:
     """Every connection pair with both legs' record ids and times and its delay."""

@@ -44,9 +44,9 @@ def validate_flight_records(spark: SparkSession, root: str, output: str | None =
     ``<output>/table=quarantine`` the others with their reason."""
     output = output or new_output_path(spark, "validated_flight_records")
     checked = failure_reason(_flights(spark, root))
-    checked.withColumn("table", F.when(F.col("reason") == "ok", "clean").otherwise("quarantine")) \
-        .write.mode("errorifexists").partitionBy("table").parquet(output)
-    back = spark.read.parquet(output)
+    placed = checked.withColumn("table", F.when(F.col("reason") == "ok", "clean").otherwise("quarantine"))
+    placed.write.mode("errorifexists").partitionBy("table").parquet(output)
+    back = spark.read.schema(placed.schema).parquet(output)
     return back.select("record_id", "src_file", "src_line", "reason")
 
 

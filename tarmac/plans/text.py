@@ -79,9 +79,10 @@ def bucketed_word_count(spark: SparkSession, root: str, output: str | None = Non
     output = output or new_output_path(spark, "bucketed_word_count")
     counts = words.with_bucket(filtered_word_count(spark, root))
     text.write_bucketed_text(counts, output, "bucket", "word", "count", one_file_per_bucket=True)
-    back = spark.read.text(output)
+    back = spark.read.option("recursiveFileLookup", "true").text(output)
     parts = F.split("value", "\t", 2)
-    return back.select(F.col("bucket").cast("int"), F.get(parts, 0).alias("word"),
+    bucket = F.regexp_extract(F.col("_metadata.file_path"), r"/bucket=(\d+)/[^/]*$", 1)
+    return back.select(bucket.cast("int").alias("bucket"), F.get(parts, 0).alias("word"),
                        F.get(parts, 1).cast("long").alias("count"))
 
 

@@ -84,11 +84,14 @@ def test_upsert_is_idempotent(spark, scratch):
 
 def test_number_within_spreads_a_hot_group(spark):
     rows = [("hot", i) for i in range(3000)] + [("cold", i) for i in range(50)] + [("", 7)]
-    df = spark.createDataFrame(rows, "g string, k long").withColumn("w", F.lit(2).cast("long"))
-    got = number_within(df, ["g"], "k", "w", partitions=8)
-    expected = df.withColumn("_first", (F.row_number().over(Window.partitionBy("g").orderBy("k")) - 1) * 2 + 1)
-    assert sorted(tuple(r) for r in got.select("g", "k", "_first").collect()) == \
-        sorted(tuple(r) for r in expected.select("g", "k", "_first").collect())
+    df = spark.createDataFrame(rows, "g string, k long")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = sorted(tuple(r) for r in number_within(df, ["g"], "k").select("g", "k", "_n").collect())
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    expected = df.withColumn("_n", F.row_number().over(Window.partitionBy("g").orderBy("k")))
+    assert got == sorted(tuple(r) for r in expected.collect())
 
 
 def test_row_keys_unique_and_dense(spark, small):
