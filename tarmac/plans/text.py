@@ -59,7 +59,7 @@ def merge_word_tallies(spark: SparkSession, totals_path: str, new_lines: DataFra
     The stored table stays readable in its previous version until the merge commits."""
     from tarmac.sources.versioned import VersionedTable
     store = VersionedTable(spark, totals_path)
-    stored = store.read(schema="word string, count bigint")
+    stored = store.all_rows("word string, count bigint")
     batch = words.count_words(words.tokenize(new_lines.select("line")))
     merged = words.merge_counts(stored.unionByName(batch))
     version = store.write(merged)
