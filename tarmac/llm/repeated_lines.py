@@ -37,16 +37,19 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_documents: int = 5) -
     ``keep`` maps a group of 64 lines to their bits, lowest first: 1 stays, 0 goes. Groups without
     a lost line are left out. Hashes are partitioned by range and sorted by document, latest first,
     and position; streaming over them finds where each document begins. The documents that hold a
-    very frequent line are dealt to several slices, whose counts are then added."""
-    lines = stored(long_lines(docs, min_chars), "long-lines")
-    slices = lines.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES))) \
-        .repartitionByRange("h1", "h2", "slice")
+    very frequent line are dealt to several slices, whose counts are then added; its lines are looked
+    up by slice too."""
+    lines = stored(long_lines(docs, min_chars), "long-lines") \
+        .withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)))
     in_order = Window.partitionBy("h1", "h2", "slice").orderBy(F.desc("doc_id"), "position")
-    firsts = slices.withColumn("before", F.lag("doc_id").over(in_order)) \
+    firsts = lines.repartitionByRange("h1", "h2", "slice").withColumn("before", F.lag("doc_id").over(in_order)) \
         .where("before is null or before <> doc_id")
-    shared = firsts.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("holder")) \
-        .where(F.col("documents") >= min_documents)
-    lost = lines.join(shared, ["h1", "h2"]).where("doc_id <> holder")
+    held = firsts.groupBy("h1", "h2", "slice").agg(
+        F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("holder"))
+    shared = held.groupBy("h1", "h2").agg(
+        F.sum("documents").alias("documents"), F.max("holder").alias("holder"), F.collect_list("slice").alias("slices")) \
+        .where(F.col("documents") >= min_documents).select("h1", "h2", "holder", F.explode("slices").alias("slice"))
+    lost = lines.join(shared, ["h1", "h2", "slice"]).where("doc_id <> holder")
     bits = lost.groupBy("doc_id", F.expr("cast(position div 64 as int)").alias("part")) \
         .agg(F.bit_or(F.expr("shiftleft(1L, position % 64)")).alias("gone"))
     return bits.groupBy("doc_id").agg(
