@@ -6,7 +6,7 @@ missing value, and nothing is trimmed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import keys as K
@@ -137,24 +137,37 @@ def _minutes(hhmm: str):
 
 def hub_connection_windows(spark: SparkSession, root: str, windows: tuple[int, ...] = (30, 60, 120)) -> DataFrame:
     """For each airport and hour of arrival, the mean number of departures leaving that
-    airport on the same FlightDate within each window after an arrival, for judging how
-    well arrivals connect. Legs follow the two-leg rules over the whole history; airport
-    codes are upper-cased; times are hhmm clock times of one day.
-
-    Arrivals and departures are reduced to per (date, airport, minute) counts; a window
-    sum over the following ``w`` minutes of each (date, airport), at most 1441 rows, gives
-    the departures within reach of each arrival minute. Columns: hub, arrival_hour,
-    arrivals, and ``avg_within_<w>`` for each window."""
-    legs = L.usable_legs(_flights(spark, root), "0001-01-01", "9999-12-31")
-    arr = legs.groupBy("flight_date", F.upper("dest").alias("hub"), _minutes("arr_time").alias("m")) \
-        .agg(F.count(F.lit(1)).alias("n_arr"), F.lit(0).cast("long").alias("n_dep"))
-    dep = legs.groupBy("flight_date", F.upper("origin").alias("hub"), _minutes("dep_time").alias("m")) \
-        .agg(F.lit(0).cast("long").alias("n_arr"), F.count(F.lit(1)).alias("n_dep"))
-    per_minute = arr.unionByName(dep).groupBy("flight_date", "hub", "m") \
-        .agg(F.sum("n_arr").alias("n_arr"), F.sum("n_dep").alias("n_dep"))
-    ahead = [F.coalesce(F.sum("n_dep").over(Window.partitionBy("flight_date", "hub").orderBy("m")
-                                           .rangeBetween(1, w)), F.lit(0)).alias(f"c{w}") for w in windows]
-    reach = per_minute.select("hub", "m", "n_arr", *ahead).where(F.col("n_arr") > 0)
+    airport within each window after an arrival, for judging how well arrivals connect."""
+    return connection_windows(_flights(spark, root), windows)
+
+
+def connection_windows(flights: DataFrame, windows: tuple[int, ...]) -> DataFrame:
+    """``hub, arrival_hour, arrivals`` and ``avg_within_<w>`` for each window of up to 1440 minutes.
+
+    Legs follow the two-leg rules over the whole history; airport codes are upper-cased. Times are
+    hhmm clock times; a leg that arrives at an earlier clock time than it left arrives on the next
+    day, and windows reach past midnight.
+
+    Arrivals and departures are reduced to counts per (airport, day, minute). Each day also holds the
+    departures of the next day's first minutes, so a window sum over one day finds all in reach."""
+    legs = L.usable_legs(flights, "0001-01-01", "9999-12-31")
+    start = F.datediff("day", F.lit("1970-01-01").cast("date")).cast("long") * 1440
+    overnight = F.when(F.col("arr_time") < F.col("dep_time"), 1440).otherwise(0)
+
+    def per_minute(airport: str, minute: Column) -> DataFrame:
+        at = legs.select(F.upper(airport).alias("hub"), minute.alias("at"))
+        return at.groupBy("hub", F.floor(F.col("at") / 1440).alias("d"), F.pmod("at", F.lit(1440)).alias("m")) \
+            .agg(F.count(F.lit(1)).alias("n"))
+
+    arrivals = per_minute("dest", start + _minutes("arr_time") + overnight)
+    departures = per_minute("origin", start + _minutes("dep_time"))
+    early = departures.where(F.col("m") < max(windows)).withColumns({"d": F.col("d") - 1, "m": F.col("m") + 1440})
+    none = F.lit(0).cast("long")
+    both = arrivals.select("hub", "d", "m", F.col("n").alias("n_arr"), none.alias("n_dep")).unionByName(
+        departures.unionByName(early).select("hub", "d", "m", none.alias("n_arr"), F.col("n").alias("n_dep")))
+    ahead = [F.coalesce(F.sum("n_dep").over(Window.partitionBy("hub", "d").orderBy("m").rangeBetween(1, w)),
+                        F.lit(0)).alias(f"c{w}") for w in windows]
+    reach = both.select("hub", "m", "n_arr", *ahead).where(F.col("n_arr") > 0)
     return reach.groupBy("hub", F.floor(F.col("m") / 60).cast("int").alias("arrival_hour")).agg(
         F.sum("n_arr").cast("long").alias("arrivals"),
         *[(F.sum(F.col("n_arr") * F.col(f"c{w}")) / F.sum("n_arr")).alias(f"avg_within_{w}") for w in windows])
@@ -429,18 +442,19 @@ SELECT carrier, year(day)::INTEGER AS year, month(day)::INTEGER AS month, count(
 FROM r WHERE day IS NOT NULL GROUP BY 1, 2, 3"""
 
 HUB_CONNECTION_WINDOWS_SQL = f"""WITH {D.usable_legs_cte('0001-01-01', '9999-12-31')},
-m AS (SELECT flight_date, upper(origin) AS o, upper(dest) AS d,
-             (floor(dep_time / 100) * 60 + dep_time % 100)::INTEGER AS dm,
-             (floor(arr_time / 100) * 60 + arr_time % 100)::INTEGER AS am FROM legs),
+m AS (SELECT upper(origin) AS o, upper(dest) AS d, (day - DATE '1970-01-01') * 1440 AS start,
+             start + (floor(dep_time / 100) * 60 + dep_time % 100)::BIGINT AS dm,
+             start + (floor(arr_time / 100) * 60 + arr_time % 100)::BIGINT
+                   + CASE WHEN arr_time < dep_time THEN 1440 ELSE 0 END AS am FROM legs),
 c AS (
-  SELECT a.d AS hub, a.am, a.flight_date, a.ctid,
-         count(b.dm) FILTER (WHERE b.dm > a.am AND b.dm <= a.am + 30) AS c30,
-         count(b.dm) FILTER (WHERE b.dm > a.am AND b.dm <= a.am + 60) AS c60,
-         count(b.dm) FILTER (WHERE b.dm > a.am AND b.dm <= a.am + 120) AS c120
-  FROM (SELECT *, row_number() OVER () AS ctid FROM m) a
-  LEFT JOIN m b ON b.flight_date = a.flight_date AND b.o = a.d AND b.dm > a.am AND b.dm <= a.am + 120
-  GROUP BY a.d, a.am, a.flight_date, a.ctid)
-SELECT hub, (am // 60)::INTEGER AS arrival_hour, count(*)::BIGINT AS arrivals,
+  SELECT a.d AS hub, a.am, a.leg,
+         count(b.dm) FILTER (WHERE b.dm <= a.am + 30) AS c30,
+         count(b.dm) FILTER (WHERE b.dm <= a.am + 60) AS c60,
+         count(b.dm) AS c120
+  FROM (SELECT *, row_number() OVER () AS leg FROM m) a
+  LEFT JOIN m b ON b.o = a.d AND b.dm > a.am AND b.dm <= a.am + 120
+  GROUP BY a.d, a.am, a.leg)
+SELECT hub, (am % 1440 // 60)::INTEGER AS arrival_hour, count(*)::BIGINT AS arrivals,
        avg(c30)::DOUBLE AS avg_within_30, avg(c60)::DOUBLE AS avg_within_60, avg(c120)::DOUBLE AS avg_within_120
 FROM c GROUP BY 1, 2"""
 

@@ -74,18 +74,18 @@ def current_versions(flights: DataFrame) -> DataFrame:
     """For each flight (carrier, date, number, origin) the row delivered last (latest
     landed_at, then largest record_id), with ``versions``, its distinct record ids.
 
-    Copies are collapsed by a hash aggregation on all columns; the winning record of each
-    flight is chosen from the narrow (flight, landed_at, record_id) columns, partially
-    aggregated per task so a flight with very many versions is reduced before the
-    shuffle; a join on (flight, record_id) then brings back the winner's full row."""
+    The winning record of each flight is chosen from narrow columns, partially aggregated per task
+    so a flight with very many versions is reduced before the shuffle. A join on (flight, record_id)
+    brings back the winners' full rows, and only among those are copies collapsed."""
     cond = F.col("Year").isNull() | (F.col("Year") != "Year")
     for c in FLIGHT_KEY:
         cond = cond & filled(c)
-    per_record = dedupe_records(flights.where(cond)).drop("copies")
-    winners = per_record.select(*FLIGHT_KEY, "landed_at", "record_id").groupBy(*FLIGHT_KEY).agg(
-        F.max(F.struct("landed_at", "record_id")).alias("w"), F.count(F.lit(1)).alias("versions"))
-    winners = winners.select(*FLIGHT_KEY, F.col("w.record_id").alias("record_id"), "versions")
-    return per_record.join(winners, FLIGHT_KEY + ["record_id"])
+    usable = flights.where(cond)
+    winners = usable.groupBy(*FLIGHT_KEY, "record_id").agg(F.max("landed_at").alias("landed_at")) \
+        .groupBy(*FLIGHT_KEY).agg(F.max_by("record_id", F.struct("landed_at", "record_id")).alias("record_id"),
+                                  F.count(F.lit(1)).alias("versions"))
+    names = FLIGHT_KEY + ["record_id"]
+    return usable.join(winners, names).dropDuplicates(names)
 
 
 def latest_flight_versions(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

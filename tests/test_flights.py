@@ -244,3 +244,31 @@ def test_monthly_scan_reads_only_needed_columns(spark, small):
     plan = _plan(flights.monthly_avg_delay(spark, small))
     assert "ReadSchema: struct<Year:string,Month:string,UniqueCarrier:string,ArrDelayMinutes:string,Cancelled:string>" in plan
     assert "partial_sum" in plan and "BatchEvalPython" not in plan
+
+
+def test_connection_windows_reach_past_midnight(spark):
+    from tarmac.plans.flights import connection_windows
+    from tests.flight_rows import records
+    leg = lambda day, origin, dest, dep, arr: {
+        "FlightDate": day, "Origin": origin, "Dest": dest, "DepTime": dep, "ArrTime": arr,
+        "ArrDelayMinutes": "0", "Cancelled": "0", "Diverted": "0"}
+    rows = [leg("2008-01-31", "AAA", "HUB", "2200", "0030"),   # lands on 1 February
+            leg("2008-1-31", "AAA", "hub", "2200", "2350"),
+            leg("2008-01-31", "HUB", "BBB", "0045", "0200"),   # the morning before both arrivals
+            leg("2008-02-01", "HUB", "BBB", "0010", "0200"),
+            leg("2008-02-01", "HUB", "BBB", "0100", "0200"),
+            leg("2008-02-01", "HUB", None, "0105", "0200")]
+    got = connection_windows(records(spark, rows), (30, 60, 120)).where("hub = 'HUB'").orderBy("arrival_hour").collect()
+    assert [tuple(r) for r in got] == [("HUB", 0, 1, 1.0, 1.0, 1.0), ("HUB", 23, 1, 1.0, 1.0, 2.0)]
+
+
+def test_latest_version_of_a_corrected_and_redelivered_flight(spark):
+    import datetime as dt
+    from tarmac.plans.quality import current_versions
+    from tests.flight_rows import records
+    row = lambda i, day, delay, num="7": {
+        "record_id": i, "landed_at": dt.datetime(2008, 1, day), "UniqueCarrier": "AA", "FlightDate": "2008-01-01",
+        "FlightNum": num, "Origin": "ORD", "ArrDelayMinutes": delay}
+    rows = [row(1, 2, "5"), row(2, 3, None), row(2, 3, None), row(3, 3, ""), row(3, 3, ""), row(4, 9, "1", "")]
+    got = current_versions(records(spark, rows)).select("record_id", "ArrDelayMinutes", "versions").collect()
+    assert [tuple(r) for r in got] == [(3, "", 3)]
