@@ -7,6 +7,7 @@ reading their payload, and payloads are left alone when only headers are asked f
 from __future__ import annotations
 
 import base64
+import gzip
 import io
 from collections.abc import Iterator
 from typing import BinaryIO
@@ -73,7 +74,7 @@ def http_header(file: BinaryIO, most: int) -> tuple[int, int | None]:
 
 
 class WarcReader(DataSourceReader):
-    """Reads uncompressed WARC files; equality filters on header fields skip records."""
+    """Reads WARC files, plain or gzipped (``.gz``); equality filters on header fields skip records."""
 
     def __init__(self, path: str, payloads: bool):
         self.path = path
@@ -98,7 +99,10 @@ class WarcReader(DataSourceReader):
             return
         store, _ = fs.FileSystem.from_uri(self.path)
         rows, held = [], 0
-        with store.open_input_file(partition.path) as raw, io.BufferedReader(raw, 1 << 20) as file:
+        with store.open_input_file(partition.path) as raw:
+            file = io.BufferedReader(raw, 1 << 20)
+            if partition.path.endswith(".gz"):
+                file = io.BufferedReader(gzip.GzipFile(fileobj=file), 1 << 20)
             while (header := record_header(file)) is not None:
                 length = int(header["content-length"])
                 start = file.tell()
@@ -140,7 +144,7 @@ class WarcSource(DataSource):
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """Records of the uncompressed WARC files under ``path``, with one task for each file.
+    """Records of the WARC files, plain or gzipped, under ``path``, with one task for each file.
 
     Equality filters on header fields are applied before payloads are read; for that, the session's
     filter pushdown to Python sources is switched on. ``payload_bytes`` of a revisit is the length
@@ -164,7 +168,8 @@ def header_lines(**fields: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, per_file: int = 20_000) -> None:
-    """Write a record for every row of ``pages`` (``page_id, url, html``) to WARC files under ``path``.
+    """Write a record for every row of ``pages`` (``page_id, url, html``) to gzipped WARC files under
+    ``path``.
 
     The payload is ``html`` in UTF-8, empty for null. Of pages with equal payloads of at least
     ``min_revisit_bytes`` bytes, the one with the smallest id becomes a ``response``; the others become
@@ -194,7 +199,8 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, per_
         Content_Type=F.lit("application/http; msgtype=response"), Content_Length=F.octet_length("block"))
     records.withColumn("block", block) \
         .select(F.concat(F.lit("WARC/1.1" + BREAK), header, F.lit(2 * BREAK), F.col("block")).alias("value")) \
-        .write.option("lineSep", 2 * BREAK).option("maxRecordsPerFile", per_file).text(path)
+        .write.option("lineSep", 2 * BREAK).option("maxRecordsPerFile", per_file) \
+        .option("compression", "gzip").text(path)
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
