@@ -70,6 +70,31 @@ def hop_distances(edges: DataFrame, start: str, src: str = "src", dst: str = "ds
     return visited.select("node", F.col("legs").cast("int"))
 
 
+def earliest_arrivals(legs: DataFrame, start: str) -> DataFrame:
+    """``day, node, arr``: the earliest time at which each node other than ``start`` is reached on each
+    day by legs (``day, src, dst, dep, arr``) that each leave after the one before arrived.
+
+    Each round follows the legs out of nodes whose time has improved, so there are as many rounds as
+    the longest useful chain has legs."""
+    legs = _cut(legs.where(F.col("dst") != start).groupBy("day", "src", "dst", "dep").agg(F.min("arr").alias("arr")))
+    onward = legs.select("day", F.col("src").alias("node"), "dst", "dep", F.col("arr").alias("then"))
+    best = _keep(legs.where(F.col("src") == start).groupBy("day", F.col("dst").alias("node"))
+                 .agg(F.min("arr").alias("arr"), F.lit(True).alias("improved")))
+    rounds = 0
+    while best.where("improved").limit(1).count() > 0:
+        rounds += 1
+        offers = best.where("improved").join(onward, ["day", "node"]).where("dep > arr") \
+            .select("day", F.col("dst").alias("node"), F.col("then").alias("arr"))
+        known = best.select("day", "node", "arr", F.col("arr").alias("old"))
+        new = known.unionByName(offers, allowMissingColumns=True).groupBy("day", "node") \
+            .agg(F.min("arr").alias("arr"), F.min("old").alias("old")) \
+            .select("day", "node", "arr", (F.col("old").isNull() | (F.col("arr") < F.col("old"))).alias("improved"))
+        new = _cut(new) if rounds % 4 == 0 else _keep(new)
+        best.unpersist()
+        best = new
+    return best.drop("improved")
+
+
 def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
                       damping: float = 0.85, tol: float = 1e-7, max_rounds: int = 200) -> DataFrame:
     """``node, rank``: the PageRank vector (sums to 1) with out-edges weighted by

@@ -16,8 +16,8 @@ from tarmac.functions.typed import as_int, as_number, filled, flag_raised
 REQUIRED = ["Year", "Month", "UniqueCarrier", "ArrDelayMinutes", "Cancelled"]
 
 
-def delay_rows(flights: DataFrame, year: str | None = "2008") -> DataFrame:
-    """Rows a monthly report counts: carrier (as written), year, month, delay.
+def delay_rows(flights: DataFrame, year: str | None = "2008", keep: list[str] = ()) -> DataFrame:
+    """Rows a monthly report counts: the ``keep`` columns, carrier (as written), year, month, delay.
 
     Required fields filled; Year exactly ``year`` (any integer year when None);
     Cancelled without '1'; Month an integer; ArrDelayMinutes a number. Diverted flights
@@ -28,7 +28,7 @@ def delay_rows(flights: DataFrame, year: str | None = "2008") -> DataFrame:
     if year is not None:
         cond = cond & (F.col("Year") == year)
     rows = flights.where(cond & ~flag_raised("Cancelled")).select(
-        F.col("UniqueCarrier").alias("carrier"), as_int("Year").alias("year"),
+        *keep, F.col("UniqueCarrier").alias("carrier"), as_int("Year").alias("year"),
         as_int("Month").alias("month"), as_number("ArrDelayMinutes").alias("delay"))
     return rows.where(F.col("month").isNotNull() & F.col("delay").isNotNull() & F.col("year").isNotNull())
 

@@ -61,3 +61,25 @@ def document_frequency(words: DataFrame, doc_col: str = "file_name") -> DataFram
     per_doc = words.groupBy("word", doc_col).agg(F.count(F.lit(1)).alias("n"))
     return per_doc.groupBy("word").agg(F.count(F.lit(1)).alias("files"),
                                        F.sum("n").cast("long").alias("count"))
+
+
+def keywords(words: DataFrame, n_docs: int, k: int, doc_col: str = "file_name") -> DataFrame:
+    """The ``k`` words that best set each document apart: ``doc_col, rank, word, count, files, score``.
+
+    ``score`` is the word's count in the document times ln(n_docs / files), rounded to 6 decimals;
+    ties go to the word first in UTF-8 byte order. Ranking keeps ``k`` words of each document per task
+    before the shuffle."""
+    counts = count_words(words, by=[doc_col])
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    scored = counts.join(files, "word") \
+        .withColumn("score", F.round(F.col("count") * F.log(F.lit(float(n_docs)) / F.col("files")), 6))
+    order = Window.partitionBy(doc_col).orderBy(F.col("score").desc(), F.col("word"))
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
+        .select(doc_col, "rank", "word", "count", "files", "score")
+
+
+def line_index(lines: DataFrame) -> DataFrame:
+    """``word, file_name, offsets``: where each word occurs, as the ascending distinct ``byte_offset`` of
+    the file's lines that contain it. A word is taken once per line before anything is shuffled."""
+    found = lines.select("file_name", "byte_offset", F.explode(F.array_distinct(tokens("line"))).alias("word"))
+    return found.groupBy("word", "file_name").agg(F.array_sort(F.collect_set("byte_offset")).alias("offsets"))

@@ -70,6 +70,14 @@ def dedupe_flight_records(spark: SparkSession, root: str, output: str | None = N
 FLIGHT_KEY = ["UniqueCarrier", "FlightDate", "FlightNum", "Origin"]
 
 
+def versioned_records(flights: DataFrame) -> DataFrame:
+    """Records that name their flight (carrier, date, number, origin), without header records."""
+    cond = F.col("Year").isNull() | (F.col("Year") != "Year")
+    for c in FLIGHT_KEY:
+        cond = cond & filled(c)
+    return flights.where(cond)
+
+
 def current_versions(flights: DataFrame) -> DataFrame:
     """For each flight (carrier, date, number, origin) the row delivered last (latest
     landed_at, then largest record_id), with ``versions``, its distinct record ids.
@@ -77,10 +85,7 @@ def current_versions(flights: DataFrame) -> DataFrame:
     The winning record of each flight is chosen from narrow columns, partially aggregated per task
     so a flight with very many versions is reduced before the shuffle. A join on (flight, record_id)
     brings back the winners' full rows, and only among those are copies collapsed."""
-    cond = F.col("Year").isNull() | (F.col("Year") != "Year")
-    for c in FLIGHT_KEY:
-        cond = cond & filled(c)
-    usable = flights.where(cond)
+    usable = versioned_records(flights)
     winners = usable.groupBy(*FLIGHT_KEY, "record_id").agg(F.max("landed_at").alias("landed_at")) \
         .groupBy(*FLIGHT_KEY).agg(F.max_by("record_id", F.struct("landed_at", "record_id")).alias("record_id"),
                                   F.count(F.lit(1)).alias("versions"))

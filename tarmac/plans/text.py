@@ -166,6 +166,28 @@ def word_document_frequency(spark: SparkSession, root: str) -> DataFrame:
     return words.document_frequency(_tokens_of(spark, root, ["file_name"]), "file_name")
 
 
+def file_keywords(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that best set each text file apart from the rest of the corpus."""
+    n_files = tables.text_lines(spark, root).agg(F.count_distinct("file_name")).first()[0]
+    return words.keywords(_tokens_of(spark, root, ["file_name"]), n_files, k)
+
+
+def word_line_index(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write a search index from each word to the lines that hold it; ``lookup`` reads it.
+
+    The table is sorted by word across and within its files, and row groups and pages are small, so
+    their statistics lead a search to the few pages that can hold the word."""
+    output = output or new_output_path(spark, "word_line_index")
+    words.line_index(tables.text_lines(spark, root)).orderBy("word", "file_name").write.mode("errorifexists") \
+        .option("parquet.block.size", 16 << 20).option("parquet.page.row.count.limit", 1000).parquet(output)
+    return spark.read.parquet(output)
+
+
+def lookup(spark: SparkSession, index: str, word: str) -> DataFrame:
+    """``file_name, offsets`` of the lines that hold ``word``, from an index of ``word_line_index``."""
+    return spark.read.parquet(index).where(F.col("word") == word).select("file_name", "offsets")
+
+
 def top_words(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent exact tokens with their 1-based rank."""
     return words.top_words(words.count_words(_tokens_of(spark, root)), k)
@@ -252,6 +274,16 @@ SELECT (SELECT count(*) FROM text_lines)::BIGINT AS lines,
 WORD_DOCUMENT_FREQUENCY_SQL = f"""WITH {TOKENS_CTE}
 SELECT word, count(DISTINCT file_name)::BIGINT AS files, count(*)::BIGINT AS count FROM tok GROUP BY word"""
 
+FILE_KEYWORDS_SQL = f"""WITH {TOKENS_CTE}, c AS (
+  SELECT file_name, word, count(*)::BIGINT AS count, count(*) OVER (PARTITION BY word)::BIGINT AS files
+  FROM tok GROUP BY file_name, word),
+s AS (SELECT *, round(count * ln((SELECT count(DISTINCT file_name) FROM text_lines) / files), 6) AS score FROM c)
+SELECT file_name, (row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word))::INTEGER AS rank,
+       word, count, files, score FROM s QUALIFY rank <= 10"""
+
+WORD_LINE_INDEX_SQL = f"""WITH {TOKENS_CTE}
+SELECT word, file_name, list(DISTINCT byte_offset ORDER BY byte_offset) AS offsets FROM tok GROUP BY word, file_name"""
+
 TOP_WORDS_SQL = f"""WITH {TOKENS_CTE}, c AS (SELECT word, count(*)::BIGINT AS count FROM tok GROUP BY word)
 SELECT row_number() OVER (ORDER BY count DESC, word ASC)::INTEGER AS rank, word, count
 FROM c ORDER BY count DESC, word ASC LIMIT 100"""
