@@ -91,8 +91,8 @@ def linked_sets(sets: np.ndarray, offsets: np.ndarray, percent: int) -> np.ndarr
     """Group sets by exact similarity: for each set, the first set of its group.
 
     A set is compared with all others at once, by counting the sets that hold each of its values.
-    Two sets of the largest group need no comparison, so those are left out: every other set is
-    compared with all sets."""
+    Two sets of one group need no comparison, so sets of the largest group are put off. Another
+    group may become the largest, so this ends only when all sets never compared are in one group."""
     n = len(offsets) - 1
     sizes = np.diff(offsets)
     owner = np.repeat(np.arange(n), sizes)
@@ -105,10 +105,15 @@ def linked_sets(sets: np.ndarray, offsets: np.ndarray, percent: int) -> np.ndarr
     lengths = np.diff(edges)
     group = np.arange(n)
     members = np.ones(n, np.int64)
+    compared = np.zeros(n, bool)
     largest = 0
-    for i in range(n):
-        if group[i] == largest and members[largest] > 1:
-            continue
+
+    def waiting() -> Iterator[int]:
+        while len(left := np.flatnonzero(~compared & (group != largest))):
+            yield from (i for i in left if group[i] != largest)
+
+    for i in waiting():
+        compared[i] = True
         own = rank[offsets[i]:offsets[i + 1]]
         own = own[lengths[own] > 1]
         counts = lengths[own]

@@ -66,6 +66,19 @@ def test_near_duplicates_equal_all_pairs(docs, empty, size, percent):
     assert near_duplicates.near_duplicate_groups(empty).collect() == []
 
 
+def test_a_chain_stays_whole_when_another_group_becomes_the_largest():
+    chain = [[1], [1, 2], [3, 4], [3], [2, 4]]
+    offsets = np.cumsum([0] + [len(s) for s in chain])
+    assert near_duplicates.linked_sets(np.array(sum(chain, []), np.uint64), offsets, 30).tolist() == [0] * 5
+
+
+def test_chains_in_any_order_stay_whole():
+    for seed in range(50):
+        order = np.random.default_rng(seed).permutation(40)
+        sets = np.concatenate([np.arange(k, k + 10) for k in order]).astype(np.uint64)
+        assert not near_duplicates.linked_sets(sets, np.arange(0, 401, 10), 80).any()
+
+
 def test_blocks_of_a_large_cluster_lose_no_link(spark, monkeypatch):
     rows = [(i, prose(1, 200) + " " + prose(100 + i, i // 4)) for i in range(60)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
