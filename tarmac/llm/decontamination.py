@@ -1,6 +1,6 @@
 """Finds passages of benchmark items inside documents, also when slightly changed.
 
-A document is compared in windows as long as the item. Each window has a SimHash of its word
+A document is compared in windows as long as the item, or as a whole when the item is longer. Each window has a SimHash of its word
 shingles. Fingerprints are cut into blocks, and two of them within the search radius must nearly
 agree in one block, so block tables give every item in reach. Those candidates are then compared
 on their full weighted shingles.
@@ -69,12 +69,13 @@ class Items:
         values = (np.arange(1 << len(bits))[:, None] >> np.arange(len(bits))) & 1
         return (values[:, None, :] != self.prints[None, :, bits]).sum(axis=2) <= 1
 
-    def near(self, prints: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a fingerprint and an item of ``size`` shingles that differ in at most ``RADIUS`` bits."""
+    def near(self, prints: np.ndarray, least: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a fingerprint and an item of ``least`` to ``most`` shingles that differ in at most
+        ``RADIUS`` bits."""
         reach = np.zeros((len(prints), len(self.ids)), bool)
         for bits, table in zip(self.blocks, self.tables):
             reach |= table[prints[:, bits] @ (1 << np.arange(len(bits)))]
-        window, item = np.nonzero(reach & (self.sizes == size))
+        window, item = np.nonzero(reach & (self.sizes >= least) & (self.sizes <= most))
         close = (prints[window] != self.prints[item]).sum(axis=1) <= RADIUS
         return window[close], item[close]
 
@@ -91,10 +92,13 @@ def passages(hashes: np.ndarray, hits: np.ndarray, items: Items) -> dict[int, tu
     """Similarity, first shingle and length of the best window for each item found in a document.
 
     A window can only be similar enough if it holds that share of the item's shingles, so windows
-    with fewer benchmark shingles are passed over."""
+    with fewer benchmark shingles are passed over. The whole document is the window for items that are
+    longer, as long as it can hold that share of them."""
     best: dict[int, tuple[float, int, int]] = {}
     sums = np.concatenate([[0], np.cumsum(hits)])
-    for size in np.unique(items.sizes[items.sizes <= max(len(hashes), 1)]):
+    longest = 100 * len(hashes) // PERCENT
+    for size in np.unique(np.minimum(items.sizes[items.sizes <= longest], len(hashes))):
+        most = longest if size == len(hashes) else size
         starts = np.flatnonzero(100 * (sums[size:] - sums[:-size]) >= PERCENT * size)
         for run in np.array_split(starts, 1 + len(starts) // 4096):
             if not len(run):
@@ -104,7 +108,7 @@ def passages(hashes: np.ndarray, hits: np.ndarray, items: Items) -> dict[int, tu
             span = signs(hashes[low:near[-1]])
             totals = np.concatenate([np.zeros((1, BITS), np.int32), np.cumsum(span, axis=0, dtype=np.int32)])
             prints = totals[run - low + size] > totals[run - low]
-            for w, i in zip(*items.near(prints, size)):
+            for w, i in zip(*items.near(prints, size, most)):
                 at = run[w]
                 similarity = weighted_similarity(hashes[at:at + size], items.sets[i])
                 if 100 * similarity >= PERCENT and similarity > best.get(i, (0,))[0]:
@@ -142,7 +146,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Words are lower-cased (A-Z) and lose ASCII punctuation. A document matches an item when one of
     its windows, as long as the item, agrees with it in at least 80 % of the weighted five-word
-    shingles; the best window is returned. Documents without a match give no row.
+    shingles; the best window is returned. A document shorter than the item is one window. Documents without a match give no row.
 
     An item of fewer than five words is found only in a document with the same words. Items and
     documents without words match nothing, nor do items without an id. A row without an id is

@@ -171,6 +171,14 @@ def test_benchmark_passages_are_found(spark, docs, empty):
     assert decontamination.benchmark_matches(df, items.limit(0)).collect() == []
 
 
+def test_documents_shorter_than_a_benchmark_item_are_compared(spark):
+    words = prose(70, 34).split()
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    df = spark.createDataFrame([(n, " ".join(words[:n])) for n in (20, 27, 28, 33, 34)], "doc_id long, text string")
+    got = {r.doc_id: (r.similarity, r.n_shingles) for r in decontamination.benchmark_matches(df, items).collect()}
+    assert got == {n: (pytest.approx((n - 4) / 30), n - 4) for n in (28, 33, 34)}
+
+
 def test_licence_texts_in_other_spellings(spark, empty):
     mit = next(t for name, t in licences.KNOWN_LICENCES if name == "MIT" and len(t) > 500)
     rows = [(1, "Copyright (c) 2020 Someone\n\n" + mit.replace(". ", ".\n").lower()), (2, "prose\nReleased under the MIT Licence!\nmore"),
