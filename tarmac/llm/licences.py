@@ -48,21 +48,57 @@ SPELLINGS: dict[str, str] = {
 }
 
 
+HEAD = 24
+"""Characters of a known text by which the places where it may begin are found."""
+
+# A line that states a copyright: a year, a sign or a name follows. Licence texts also have wrapped lines
+# that merely begin with the word.
+STATEMENT = r"(?m)^[^\p{L}\n]*(?:(?i:copyright|\(c\))[^\n]*\b(?:19|20)\d\d\b|©|(?i:\(c\)\s*copyright)|" \
+    r"(?i:copyright)[\x20\t:]*(?:(?i:\(c\)|by\b)|[©<\[{]|(?!Licen|Notice|Holder|Owner)\p{Lu}\p{Ll}))[^\n]*"
+
+
+def canonical_lines(text: Column) -> Column:
+    """``canonical`` with the line ends left in place."""
+    lines = F.lower(F.regexp_replace(text, STATEMENT, ""))
+    words = F.replace(F.regexp_replace(lines, r"[^\p{L}\p{N}\n]+", " "), F.lit("\n"), F.lit(" \n "))
+    return reduce(lambda t, pair: F.replace(t, F.lit(f" {pair[0]} "), F.lit(f" {pair[1]} ")),
+                  SPELLINGS.items(), F.concat(F.lit(" "), words, F.lit(" ")))
+
+
 def canonical(text: Column) -> Column:
     """Lower case, without lines that state a copyright, with words parted by one space.
 
     Punctuation counts as space, and each spelling of ``SPELLINGS`` becomes its equivalent."""
-    lines = F.regexp_replace(F.lower(text), r"(?:^|(?<=\n))[^\p{L}\n]*(?:copyright|\(c\)|©)[^\n]*", "")
-    words = F.concat(F.lit(" "), F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    spelled = reduce(lambda t, pair: F.replace(t, F.lit(f" {pair[0]} "), F.lit(f" {pair[1]} ")),
-                     SPELLINGS.items(), words)
-    return F.btrim(spelled)
+    return F.btrim(F.regexp_replace(canonical_lines(text), r"\s+", " "))
 
 
 def known_digests(spark: SparkSession, known: tuple[tuple[str, str], ...] = KNOWN_LICENCES) -> DataFrame:
-    """``digest, licence`` for each distinct canonical text of ``known``."""
-    texts = spark.createDataFrame(list(known), "licence string, text string")
-    return texts.groupBy(F.sha2(canonical(F.col("text")), 256).alias("digest")).agg(F.min("licence").alias("licence"))
+    """``digest, licence, head, size`` for each distinct canonical text of ``known``."""
+    texts = spark.createDataFrame(list(known), "licence string, text string") \
+        .select("licence", canonical(F.col("text")).alias("text")).where("text != ''")
+    return texts.groupBy(F.sha2("text", 256).alias("digest")).agg(
+        F.min("licence").alias("licence"), F.min(F.substring("text", 1, HEAD)).alias("head"),
+        F.min(F.length("text")).alias("size"))
+
+
+def licence_passages(docs: DataFrame, digests: DataFrame, heads: list[str], longest: int) -> DataFrame:
+    """Known texts that run over several lines of ``docs``, however these are wrapped and spaced."""
+    lines = F.filter(F.transform(F.split(canonical_lines(F.col("text")), "\n"), lambda t, i: F.struct(
+        F.btrim(t).alias("words"), i.alias("position"))), lambda line: line["words"] != "")
+    begins = lambda line, i: F.array_contains(
+        F.array(*map(F.lit, sorted({h.split(" ")[0] for h in heads}))), F.substring_index(line["words"], " ", 1)) & \
+        F.exists(F.array(*map(F.lit, heads)), lambda head: F.startswith(
+            F.array_join(F.slice(F.col("lines.words"), i + 1, HEAD), " "), head))
+    places = F.filter(F.transform("lines", lambda line, i: F.when(begins(line, i), i)), lambda i: i.isNotNull())
+    runs = docs.select("doc_id", lines.alias("lines")).select("doc_id", "lines", F.explode(places).alias("i")).select(
+        "doc_id", F.col("lines")[F.col("i")]["position"].alias("position"),
+        F.array_join(F.slice("lines.words", F.col("i") + 1, F.lit(longest)), "\n").alias("run"))
+    plain = F.translate("run", "\n", " ")
+    own = F.substring("run", F.lit(1), F.col("size"))
+    return runs.join(F.broadcast(digests), F.startswith(plain, F.col("head"))) \
+        .where(F.substring("run", F.col("size") + 1, F.lit(1)).isin("", "\n") & F.contains(own, F.lit("\n"))) \
+        .where(F.sha2(F.translate(own, "\n", " "), 256) == F.col("digest")) \
+        .select("doc_id", "licence", F.lit("lines").alias("part"), "position")
 
 
 def licence_scan(docs: DataFrame, known: tuple[tuple[str, str], ...] = KNOWN_LICENCES) -> DataFrame:
@@ -71,12 +107,21 @@ def licence_scan(docs: DataFrame, known: tuple[tuple[str, str], ...] = KNOWN_LIC
     Three kinds of ``part`` are compared, each as an entire text: the ``document``, its paragraphs
     (cut at blank lines) and its lines; ``position`` counts from 0. A part that cannot be a licence,
     because it has more than twice the characters of the longest known text, gets no digest unless
-    it holds a copyright line, whose length is unbounded.
-
-    Null and empty texts match nothing. A line that is also a paragraph is reported as both. Repeated rows each give their matches; other columns are ignored."""
-    spark = docs.sparkSession
-    most = 2 * max(len(text) for _, text in known)
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    it holds a copyright line, whose length is unbounded. A fourth kind, ``lines``, is a run of whole
+    lines anywhere in the document, with its first line as ``position``.
+
+    Null and empty texts match nothing. A text that is several kinds of part is reported as each.
+    Repeated rows each give their matches; other columns are ignored."""
+    digests = known_digests(docs.sparkSession, known)
+    found = digests.select("head", "size").collect()
+    if not found:
+        return docs.select("doc_id", F.lit("").alias("licence"), F.lit("").alias("part"), F.lit(0).alias("position")).limit(0)
+    heads, most = sorted({r["head"] for r in found}), 2 * max(len(text) for _, text in known)
+    firsts = {h.split(" ")[0] for h in heads}
+    firsts |= {other for other, word in SPELLINGS.items() if word.split(" ")[0] in firsts}
+    begins = rf"(?m)^[^\p{{L}}\p{{N}}\n]*+(?:{'|'.join(sorted(firsts))})(?![\p{{L}}\p{{N}}])"
+    docs = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(F.lower("text").rlike(begins))
+    text = F.col("text")
     part = lambda kind, texts: F.transform(texts, lambda t, i: F.struct(
         F.lit(kind).alias("part"), i.alias("position"), t.alias("content")))
     paragraphs = F.split(text, r"\n[\x20\x09-\x0D]*\n")
@@ -85,10 +130,10 @@ def licence_scan(docs: DataFrame, known: tuple[tuple[str, str], ...] = KNOWN_LIC
         F.when(F.size(paragraphs) > 1, part("paragraph", paragraphs)).otherwise(F.array()),
         F.when(F.contains(text, F.lit("\n")), part("line", F.split(text, "\n"))).otherwise(F.array()))
     short = lambda p: (F.length(p["content"]) <= most) | p["content"].rlike(r"(?i)copyright|\(c\)|©")
-    found = docs.select("doc_id", F.explode(F.filter(parts, short)).alias("p")).select("doc_id", "p.*")
-    matches = found.withColumn("digest", F.sha2(canonical(F.col("content")), 256)) \
-        .join(known_digests(spark, known), "digest")
-    return matches.select("doc_id", "licence", "part", "position")
+    matches = docs.select("doc_id", F.explode(F.filter(parts, short)).alias("p")).select("doc_id", "p.*") \
+        .withColumn("digest", F.sha2(canonical(F.col("content")), 256)).join(digests, "digest")
+    return matches.select("doc_id", "licence", "part", "position") \
+        .unionByName(licence_passages(docs, digests, heads, max(r["size"] for r in found)))
 
 
 def licensed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ blank texts, a long one, and a repeated row; tables also carry columns named lik
 
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -188,6 +189,16 @@ def test_licence_texts_in_other_spellings(spark, empty):
     assert {r.part for r in got if r.doc_id == 1} >= {"document"} and licences.licence_scan(empty).collect() == []
 
 
+def test_wrapped_licences_are_found_inside_files(spark):
+    mit, isc = (next(t for name, t in licences.KNOWN_LICENCES if name == n and len(t) > 500) for n in ("MIT", "ISC"))
+    mit = "\n\n".join(textwrap.fill(t, 78) for t in re.split(r"(?<=conditions:) |(?<=Software\.) (?=THE)", mit))
+    isc = textwrap.fill(isc, 75).replace("above\ncopyright", "above copyright").replace("above copyright", "above\ncopyright")
+    rows = [(1, "MIT License\n\nCopyright (c) 2020 Someone\n\n" + mit), (2, "ISC License\n\nCopyright 2020 Someone\n\n" + isc),
+            (3, "/*\n" + re.sub("(?m)^", " * ", mit) + "\n */\nint main() {}"), (4, mit + " Or not."), (5, mit[:-200])]
+    got = licences.licence_scan(spark.createDataFrame(rows, "doc_id long, text string")).where("part = 'lines'").collect()
+    assert {(r.doc_id, r.licence, r.position) for r in got} == {(1, "MIT", 4), (2, "ISC", 4), (3, "MIT", 1)}
+
+
 def test_toxicity_is_learnt_from_examples_and_unlabelled_text(spark, empty):
     rows = [(i, prose(i, 40) + (" you blorgface" if i % 5 == 0 else "")) for i in range(400)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
