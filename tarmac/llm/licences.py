@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,25 @@ IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMA
 WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE \
 OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
+
+def licence_texts() -> list[tuple[str, str]]:
+    """SPDX identifier and text of every file of ``licence_texts``: full licences, and the notices that
+    files carry. BSD licences count their clauses or not, and name a copyright holder or owner."""
+    found = []
+    for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt")):
+        name, text = path.stem.removesuffix(".notice"), path.read_text("utf-8")
+        texts = [text]
+        if name.startswith("BSD-"):
+            texts += [re.sub(r"(?m)^\d\. ", "", t) for t in texts]
+            texts += [t.replace("COPYRIGHT\nHOLDER", "COPYRIGHT\nOWNER") for t in texts]
+        found += [(name, t) for t in texts]
+    return found
+
+
 # Public licence texts and the notices by which documents state a licence, each with its identifier.
+# Callers can search for more: ``licence_scan(docs, KNOWN_LICENCES + (("My-1.0", "..."),))``.
 KNOWN_LICENCES: tuple[tuple[str, str], ...] = (
+    *licence_texts(),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and \

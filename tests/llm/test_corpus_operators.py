@@ -199,6 +199,14 @@ def test_wrapped_licences_are_found_inside_files(spark):
     assert {(r.doc_id, r.licence, r.position) for r in got} == {(1, "MIT", 4), (2, "ISC", 4), (3, "MIT", 1)}
 
 
+def test_common_licences_are_known(spark):
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Unlicense"]
+    texts = {name: max((t for n, t in licences.KNOWN_LICENCES if n == name), key=len, default="") for name in names}
+    rows = [(i, "Title\n\n" + re.sub("(?m)^ +", "", texts[name]) + "\nmore") for i, name in enumerate(names)]
+    got = licences.licence_scan(spark.createDataFrame(rows, "doc_id long, text string")).where("part = 'lines'").collect()
+    assert {(r.doc_id, r.licence) for r in got} >= set(enumerate(names))
+
+
 def test_toxicity_is_learnt_from_examples_and_unlabelled_text(spark, empty):
     rows = [(i, prose(i, 40) + (" you blorgface" if i % 5 == 0 else "")) for i in range(400)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
