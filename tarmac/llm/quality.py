@@ -27,12 +27,6 @@ ORDER = 4
 CLASSES = 64
 QUANTILE = 0.995
 """Share of a language's trusted text that its limit lets pass."""
-ENOUGH = 100
-"""Trusted documents that a language needs for a limit of its own."""
-
-LANGUAGES = 1_000
-"""Most languages with limits of their own, those with the most trusted documents."""
-
 
 def character_classes() -> np.ndarray:
     """The class of every UTF-8 byte: each small letter, all capitals, digits, line ends, spaces,
@@ -167,8 +161,7 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, quantile: float = QUANT
 
     Trusted text is that of documents which ``labels`` (``doc_id, quality``) mark with quality 1. A
     document is kept when its perplexity is at most ``most``, the ``quantile`` of its language's trusted
-    documents. A null or rare language, with fewer than 100 trusted documents, takes the quantile over
-    all of them. The texts are joined with the trusted ids in the same way at every size. Without any trusted document, everything with text is kept.
+    documents. A null language, or one without trusted text, takes the quantile over all of them. The texts are joined with the trusted ids in the same way at every size. Without any trusted document, everything with text is kept.
 
     Null and empty texts have no perplexity and are not kept. Repeated rows get equal results, a row
     without an id is judged like any other, and other columns are ignored."""
@@ -178,11 +171,10 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, quantile: float = QUANT
     scores = stored(perplexities(texts, model), "perplexities")
     known = scores.join(trusted, "doc_id", "left_semi").where("perplexity is not null")
     limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)).alias("own")
-    limits = known.where("lang is not null").groupBy("lang").agg(limit, F.count(F.lit(1)).alias("n")) \
-        .where(F.col("n") >= ENOUGH).orderBy(F.desc("n"), "lang").limit(LANGUAGES).drop("n")
+    limits = stored(known.where("lang is not null").groupBy("lang").agg(limit), "limits")
     overall = known.agg(limit).first()[0]
     most = F.coalesce("own", F.lit(overall).cast("double"), F.lit(float("inf")))
-    return scores.join(F.broadcast(limits), "lang", "left").select("doc_id", "lang", "perplexity", most.alias("most")) \
+    return scores.join(limits, "lang", "left").select("doc_id", "lang", "perplexity", most.alias("most")) \
         .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("most"), F.lit(False)))
 
 

@@ -230,6 +230,14 @@ def test_quality_model_rejects_unlikely_text(spark, empty):
     assert quality.quality_verdicts(df, labels.limit(0)).where("kept").count() == 310
 
 
+def test_a_rare_language_has_its_own_limit(spark):
+    rows = [(i, prose(i), "en") for i in range(300)] + [(i, "@@ ZZ## " * 20, "rare") for i in (300, 301)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(301)], "doc_id long, quality int")
+    kept = quality.quality_verdicts(df, labels).where("kept and lang = 'rare'").collect()
+    assert {r.doc_id for r in kept} == {300, 301}
+
+
 def test_probabilities_of_the_quality_model_sum_to_one(spark):
     model = quality.fit(spark.createDataFrame([(prose(i),) for i in range(20)], "text string"))
     sums = np.exp(model.log_table()).reshape(-1, quality.CLASSES).sum(axis=1)
