@@ -88,11 +88,12 @@ def pieces(batch: pa.RecordBatch, column: str = "text", most: int = PIECE_BYTES)
         start = end
 
 
-def word_bounds(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Byte positions where words start and end; a row's end also ends a word."""
+def word_bounds(data: np.ndarray, rows: np.ndarray, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Byte positions where words start and end, for the bytes that ``space`` marks as standing between
+    words; a row's end also ends a word."""
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    inside = ~SPACE[data]
+    inside = ~space[data]
     edges = np.zeros(len(data) + 1, bool)
     edges[rows] = True
     starts = inside.copy()
