@@ -89,9 +89,9 @@ def test_phrases_equal_brute_force_also_with_a_full_filter(spark, bits):
 def test_whitening_is_exact_and_leaves_the_identity(spark):
     r = np.random.default_rng(3)
     good = [(i, v.tolist(), "x") for i, v in enumerate(r.normal(size=(300, 6)) @ r.normal(size=(6, 6)))]
-    odd = [(900, None, "x"), (901, [1.0, None, 0, 0, 0, 0], "x"), (902, [float("nan")] * 6, "x"), (903, [float("inf")] * 6, "x"),
+    odd = [(900, None, "x"), (901, [1.0, None, 0.0, 0.0, 0.0, 0.0], "x"), (902, [float("nan")] * 6, "x"), (903, [float("inf")] * 6, "x"),
            (904, [1.0, 2.0], "x"), (905, [], "x")]
-    good += [good[0], (910, [1e5, 0, 0, 0, 0, -1e5], "x")]
+    good += [good[0], (910, [1e5, 0.0, 0.0, 0.0, 0.0, -1e5], "x")]
     schema = "vec_id long, embedding array<double>, n string"
     got = whitening.whiten(spark.createDataFrame(good + odd, schema).repartition(3), components=4).collect()
     x = np.floor(64 * np.array([v for _, v, _ in good])).astype(int) + 1_000_000
