@@ -32,6 +32,8 @@ FILTER_BITS = 27
 """The filter of frequent hashes has 2^27 bits (16 MB) at every corpus size. If a corpus has so many frequent
 pairs that most bits are set, more phrases are counted than needed, with the same results."""
 
+SLOTS = 256
+
 BREAK, BETWEEN = np.zeros(256, bool), np.zeros(256, bool)
 BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 BETWEEN[[*b" \t"]] = True
@@ -166,9 +168,11 @@ def collocations(docs: DataFrame, least: int = 100, most: int = 2000, filter_bit
         .withColumn("rest", F.expr("substring_index(phrase, ' ', k - size)"))
     left = known.select("lang", F.col("phrase").alias("first"), F.col("n").alias("l")).hint("merge")
     right = known.select("lang", F.col("phrase").alias("rest"), F.col("n").alias("r")).hint("merge")
-    words = counts.where("size = 0").select("lang", "n")
+    # One row tells a language's words; copies of it keep the phrases of a large language in many tasks.
+    words = counts.where("size = 0").select("lang", "n", F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))).alias("slot"))
     exact = "cast({} as decimal(19,0))".format
-    scored = cut.join(left, ["lang", "first"]).join(right, ["lang", "rest"]).join(words, "lang").withColumn(
+    scored = cut.join(left, ["lang", "first"]).join(right, ["lang", "rest"]) \
+        .withColumn("slot", F.pmod(F.xxhash64("phrase"), F.lit(SLOTS)).cast("int")).join(words, ["lang", "slot"]).withColumn(
         "score", F.expr(f"(1000 * a * {exact('n')}) div ({exact('l')} * r)"))
     lowest = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
     ends = F.array(F.expr("substring_index(phrase, ' ', size - 1)"), F.expr("substring_index(phrase, ' ', 1 - size)"))

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.encoding import ChunkEncoder, encoder, tokenizer_file
@@ -27,7 +27,8 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
     """Write the ids of ``docs`` (``doc_id, text``) to ORC files under ``path``, which must not exist.
 
     Rows are in ascending order of ``doc_id`` within and across files. ``ids`` end with ``end_id``,
-    the only id of a null or empty text; ``first`` counts the ids before them in their file. Ids hardly
+    the only id of a null or empty text; ``first`` counts the ids before them in their file, of which each
+    task writes one, whatever the session's limit of rows in a file. Ids hardly
     shrink beyond their run-length coding, so stripes are not compressed again. Rows without an id come first, and repeated ids follow each other."""
 
     def encode_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +47,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
 
     in_order = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").orderBy("doc_id")
     map_texts(in_order, encode_sorted, SCHEMA).write \
-        .option("orc.bloom.filter.columns", "doc_id").option("orc.compress", "NONE").orc(path)
+        .option("maxRecordsPerFile", 0).option("orc.bloom.filter.columns", "doc_id").option("orc.compress", "NONE").orc(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -54,6 +55,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMA).orc(path)
 
 
+def file_number(name: str) -> Column:
+    """The number in a part file's name, by which files are in order: names are not, from 100,000 files on."""
+    return F.regexp_extract(name, "^part-([0-9]+)", 1).cast("long")
+
+
 def token_index(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids_crc32`` of every document in the files under ``path``.
 
@@ -75,7 +81,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     totals = read_token_files(spark, path).groupBy(F.col("_metadata.file_name").alias("file")) \
         .agg(F.max(F.col("first") + F.col("n_tokens")).alias("total"))
     before = totals.select("file", F.coalesce(F.sum("total").over(
-        Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+        Window.orderBy(file_number("file")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
     return measured.join(before, "file").select(
         "doc_id", (F.col("before") + F.col("first")).alias("start"), "n_tokens", "ids_crc32")
 

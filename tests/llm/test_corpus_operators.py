@@ -131,7 +131,9 @@ def test_encoding_is_that_of_the_library(docs, empty):
     assert encoding.encode_documents(empty, definition).collect() == []
 
 
-def test_token_files_read_back(spark, docs, empty, tmp_path):
+@pytest.mark.parametrize("rows_per_file", [0, 2])
+def test_token_files_read_back(spark, docs, empty, tmp_path, rows_per_file):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", rows_per_file)
     definition = encoding.tokenizer_file("byte_bpe_50k.json")
     token_files.write_token_files(docs, definition, f"{tmp_path}/t")
     tokenizer, start = Tokenizer.from_str(definition), 0
@@ -141,6 +143,12 @@ def test_token_files_read_back(spark, docs, empty, tmp_path):
         start += len(ids)
     token_files.write_token_files(empty, definition, f"{tmp_path}/e")
     assert token_files.token_index(spark, f"{tmp_path}/e").collect() == []
+    spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+
+
+def test_part_files_are_in_numeric_order(spark):
+    names = spark.createDataFrame([("part-100000-x.orc",), ("part-99999-x.orc",), ("part-00007-x.orc",)], "name string")
+    assert [r.name[5:11] for r in names.orderBy(token_files.file_number("name")).collect()] == ["00007-", "99999-", "100000"]
 
 
 def test_archives_store_equal_pages_once(spark, tmp_path):
