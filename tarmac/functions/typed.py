@@ -44,6 +44,12 @@ def as_date(c: Column | str) -> Column:
     return F.when(v.rlike(DATE_FORM), F.try_to_date(v, DATE_PATTERN))
 
 
+def clock_minute(c: Column | str) -> Column:
+    """Minutes since midnight of a clock time hhmm from 0 to 2400 with minutes below 60, else NULL."""
+    v = as_int(c)
+    return F.when(v.between(0, 2400) & (v % 100 < 60), F.floor(v / 100).cast("int") * 60 + v % 100)
+
+
 def flag_raised(c: Column | str) -> Column:
     """True when a textual flag contains '1' ('1', '1.00'); NULL and empty are not raised."""
     return F.coalesce(F.instr(_c(c), "1") > 0, F.lit(False))

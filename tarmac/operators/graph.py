@@ -7,7 +7,7 @@ since the last checkpoint, and the plan does not grow with the iteration count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.session import shared_dir
@@ -121,3 +121,28 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weig
         if total is None or change / total < tol:
             return ranks.select("node", (F.col("x") / F.lit(total)).alias("rank"))
     raise RuntimeError(f"ranks still changed by {change / total:.1e} after {max_rounds} rounds")
+
+
+def core_numbers(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``node, core``: the largest k for which a node belongs to a set whose members each have links to at least k
+    others of the set. Direction, repeated edges and edges from a node to itself do not matter.
+
+    Every node starts with its number of links and then takes the largest k for which k of its neighbours hold k or more,
+    until no number changes. Neighbours are counted by the number they hold, so a node with very
+    many links is reduced before it is looked at."""
+    both = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")) \
+        .unionByName(edges.select(F.col(dst).alias("u"), F.col(src).alias("v"))).distinct()
+    both = _cut(both)
+    links = both.where("u <> v")
+    degrees = links.groupBy(F.col("u").alias("node")).agg(F.count(F.lit(1)).cast("int").alias("core"))
+    cores = _cut(both.select(F.col("u").alias("node")).distinct().join(degrees, "node", "left").fillna(0, ["core"]))
+    higher = Window.partitionBy("node").orderBy(F.desc("held")).rowsBetween(Window.unboundedPreceding, 0)
+    while True:
+        held = links.join(cores.select(F.col("node").alias("v"), F.col("core").alias("held")), "v") \
+            .groupBy(F.col("u").alias("node"), "held").agg(F.count(F.lit(1)).alias("n"))
+        supported = held.withColumn("k", F.least("held", F.sum("n").over(higher))).groupBy("node").agg(F.max("k").cast("int").alias("k"))
+        moved = _cut(cores.join(supported, "node", "left").select(
+            "node", F.col("core").alias("old"), F.least("core", "k").alias("core")))
+        cores = moved.select("node", "core")
+        if moved.where("core <> old").isEmpty():
+            return cores

@@ -20,7 +20,8 @@ def number_within(df: DataFrame, group_cols: list[str], order_col: str) -> DataF
 
     ``df`` should hold only the columns that the numbering needs: join wide rows afterwards.
     Ties in ``order_col`` are numbered in an arbitrary order. The sorted rows are stored in the
-    session's shared folder, so both uses of them see the same partitions."""
+    session's shared folder, so both uses of them see the same partitions. Rows with a null group
+    are numbered together."""
     spark = df.sparkSession
     path = new_output_path(spark, "numbered")
     ranged = df.repartitionByRange(*group_cols, order_col).sortWithinPartitions(*group_cols, order_col) \
@@ -30,6 +31,7 @@ def number_within(df: DataFrame, group_cols: list[str], order_col: str) -> DataF
     slices = rows.groupBy("_slice", *group_cols).agg(F.min("_row").alias("_start"), F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows")
-    return rows.join(offsets, ["_slice", *group_cols]) \
-        .withColumn("_n", F.col("_before") + F.col("_row") - F.col("_start") + 1) \
-        .drop("_slice", "_row", "_start", "_before")
+    renamed = offsets.select(*[F.col(c).alias(f"_of_{c}") for c in ["_slice", *group_cols]], "_start", "_before")
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in ["_slice", *group_cols]]
+    return rows.join(renamed, same) \
+        .withColumn("_n", F.col("_before") + F.col("_row") - F.col("_start") + 1).select(*df.columns, "_n")

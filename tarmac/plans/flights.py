@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import keys as K
-from tarmac.functions.csv import fields, flight_columns, strip_trailing_cr
+from tarmac.functions.csv import flight_columns, strip_trailing_cr, with_fields
 from tarmac.functions.typed import as_date, as_int, as_number, filled, flag_raised
 from tarmac.operators import legs as L
 from tarmac.operators import monthly as M
 from tarmac.plans import duck as D
+from tarmac.plans.quality import current_versions
 from tarmac.session import new_output_path
 from tarmac.sources import tables, text
 from tarmac.sources.scan import scan_table
@@ -82,7 +83,7 @@ def multi_leg_itineraries(spark: SparkSession, root: str, origin: str = "ORD", d
                           start: str = "2007-06-01", end: str = "2008-05-31") -> DataFrame:
     """Same-day itineraries of one to three connecting flights from origin to dest.
 
-    Legs follow the two-leg rules (filled fields, real date in range, no raised flag,
+    Each flight counts once, as last delivered. Legs follow the two-leg rules (filled fields, real date in range, no raised flag,
     integer times, numeric delay). Consecutive legs share the FlightDate string, the next
     leg leaves the airport the previous one reached (codes compared ignoring case) after
     it arrived (hhmm as integers), and no airport is visited twice. Columns: flight_date,
@@ -90,7 +91,7 @@ def multi_leg_itineraries(spark: SparkSession, root: str, origin: str = "ORD", d
     Each join is an equi-join on (date, airport); only itineraries that reach dest are
     kept, and the middle leg of a three-leg trip must leave a first-leg hub and reach a
     last-leg hub."""
-    legs = L.usable_legs(_flights(spark, root), start, end).select(
+    legs = L.usable_legs(current_versions(_flights(spark, root)), start, end).select(
         "record_id", "flight_date", F.upper("origin").alias("o"), F.upper("dest").alias("d"),
         "dep_time", "arr_time", "delay")
     o, d = origin.upper(), dest.upper()
@@ -144,7 +145,7 @@ def hub_connection_windows(spark: SparkSession, root: str, windows: tuple[int, .
 def connection_windows(flights: DataFrame, windows: tuple[int, ...]) -> DataFrame:
     """``hub, arrival_hour, arrivals`` and ``avg_within_<w>`` for each window of up to 1440 minutes.
 
-    Legs follow the two-leg rules over the whole history; airport codes are upper-cased. Times are
+    Each flight counts once, as last delivered. Legs follow the two-leg rules over the whole history; airport codes are upper-cased. Times are
     hhmm clock times; a leg that arrives at an earlier clock time than it left arrives on the next
     day, and windows reach past midnight.
 
@@ -216,7 +217,7 @@ def read_flight_csv(spark: SparkSession, path: str) -> DataFrame:
     Lines empty once a trailing carriage return is removed are skipped."""
     lines = spark.read.option("recursiveFileLookup", "true").text(path) \
         .select(strip_trailing_cr("value").alias("line")).where(F.col("line") != "")
-    return lines.select(*flight_columns(fields("line")))
+    return with_fields(lines, "line", "_fields").select(*flight_columns("_fields"))
 
 
 def monthly_delay_report_files(spark: SparkSession, csv_path: str, output: str | None = None,

@@ -37,6 +37,12 @@ def airport_rank(spark: SparkSession, root: str, damping: float = 0.85) -> DataF
     return ranks.select(F.col("node").alias("airport"), "rank")
 
 
+def network_core_airports(spark: SparkSession, root: str) -> DataFrame:
+    """How deep each airport sits in the route network: the largest k for which it stays when airports with
+    fewer than k links are taken out again and again."""
+    return graph.core_numbers(route_edges(tables.flight_records(spark, root))).select(F.col("node").alias("airport"), "core")
+
+
 _EDGES = f"""e AS (
   SELECT DISTINCT upper(Origin) AS u, upper(Dest) AS v FROM flight_records
   WHERE {D.filled('Origin')} AND {D.filled('Dest')} AND {D.as_int('Year')} IS NOT NULL AND NOT {D.raised('Cancelled')})"""

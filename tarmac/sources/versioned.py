@@ -4,19 +4,13 @@ becomes visible only once Spark's job commit has written its ``_SUCCESS`` marker
 Readers always see the newest committed version, so a table being rewritten stays
 readable in its previous state until the new one commits. Writing a version number that
 already exists overwrites it.
-
-A stream adds only what each batch brings, in a ``change=<n>-<stream>-<batch>`` folder. Versions and
-changes share one numbering, so the current table is the newest version with the later changes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "v="
-CHANGE_PREFIX = "change="
 
 
 class VersionedTable:
@@ -31,8 +25,8 @@ class VersionedTable:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return jvm, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _committed(self, prefix: str) -> list[str]:
-        """What follows ``prefix`` in the names of the committed folders, in ascending order."""
+    def versions(self) -> list[int]:
+        """Committed version numbers, ascending."""
         jvm, fs = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         if not fs.exists(root):
@@ -40,21 +34,12 @@ class VersionedTable:
         found = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(prefix):
+            if status.isDirectory() and name.startswith(VERSION_PREFIX):
                 marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
                 if fs.exists(marker):
-                    found.append(name[len(prefix):])
+                    found.append(int(name[len(VERSION_PREFIX):]))
         return sorted(found)
 
-    def versions(self) -> list[int]:
-        """Committed version numbers, ascending."""
-        return [int(name) for name in self._committed(VERSION_PREFIX)]
-
-    def _next(self) -> int:
-        """One past the newest version or change."""
-        changes = [int(name.split("-")[0]) for name in self._committed(CHANGE_PREFIX)]
-        return max([-1, *self.versions(), *changes]) + 1
-
     def latest(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
@@ -76,49 +61,12 @@ class VersionedTable:
         return reader.parquet(self.version_path(v))
 
     def write(self, df: DataFrame, version: int | None = None, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as ``version`` and return it. The default is one past the newest version
-        or change, so that ``df`` replaces the whole table."""
+        """Write ``df`` as ``version`` and return it. The default is one past the newest version, so that
+        ``df`` replaces the whole table."""
         if version is None:
-            version = self._next()
+            version = max([-1, *self.versions()]) + 1
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.version_path(version))
         return version
-
-    def add_change(self, df: DataFrame, stream: str, batch: int) -> None:
-        """Add the rows that a stream's batch brings. A batch that was added before is left as it is."""
-        if any(name.endswith(f"-{stream}-{batch}") for name in self._committed(CHANGE_PREFIX)):
-            return
-        df.write.mode("overwrite").parquet(f"{self.path}/{CHANGE_PREFIX}{self._next():010d}-{stream}-{batch}")
-
-    def changes(self, schema: str | StructType) -> DataFrame:
-        """Rows of all changes since the newest version; ``change`` grows from one to the next."""
-        latest = self.latest()
-        names = [name for name in self._committed(CHANGE_PREFIX) if latest is None or int(name.split("-")[0]) > latest]
-        fields = self.spark.createDataFrame([], schema).schema.fields
-        with_change = StructType(fields).add("change", "string")
-        if not names:
-            return self.spark.createDataFrame([], with_change)
-        return self.spark.read.schema(with_change).option("basePath", self.path) \
-            .parquet(*[f"{self.path}/{CHANGE_PREFIX}{name}" for name in names])
-
-    def all_rows(self, schema: str | StructType) -> DataFrame:
-        """The newest version and the later changes one below the other, for tables of amounts to add up."""
-        return self.read(schema=schema).unionByName(self.changes(schema).drop("change"))
-
-    def current(self, key: str, schema: str | StructType) -> DataFrame:
-        """The table with one row for each ``key``: that of its latest change, else that of the version."""
-        changes = self.changes(schema)
-        newest = changes.groupBy(key).agg(F.max("change").alias("change"))
-        base = self.read(schema=schema)
-        return base.join(newest, key, "left_anti").unionByName(
-            changes.join(newest, [key, "change"]).select(base.columns))
-
-    def fold(self, key: str, schema: str | StructType) -> None:
-        """Write the current rows as a version that takes the place of the changes so far. It gets the
-        number of the newest of them, so changes that a stream adds meanwhile stay in force."""
-        names = self._committed(CHANGE_PREFIX)
-        newest = int(names[-1].split("-")[0]) if names else -1
-        if newest > (-1 if self.latest() is None else self.latest()):
-            self.write(self.current(key, schema), newest)

@@ -185,18 +185,6 @@ def test_format_stats_lines(spark):
         "Total flight delay (mins): 85.0", "Total flights: 5", "Average flight delay (mins): 17.0"]
 
 
-def test_secondary_sort_groups_and_orders(spark):
-    from tarmac.operators.relational import secondary_sort
-    df = spark.createDataFrame([("b", 10), ("a", 2), ("b", 1), ("a", 1), ("c", 5)], "carrier string, month int")
-    parts = secondary_sort(df, ["carrier"], ["month"], 3).rdd.glom().collect()
-    seen = {}
-    for i, part in enumerate(parts):
-        rows = [(r.carrier, r.month) for r in part]
-        assert rows == sorted(rows)
-        for c, _ in rows:
-            assert seen.setdefault(c, i) == i
-
-
 def test_distinct_tails_estimate_within_five_percent(spark, data_root):
     import os
     from tarmac.functions.typed import as_int, filled

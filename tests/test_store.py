@@ -7,6 +7,7 @@ from tarmac.functions import csv as C
 from tarmac.operators.sequence import number_within
 from tarmac.plans import flights, store
 from tarmac.schema import FLIGHT_FIELDS
+from tarmac.sources import tables
 from tarmac.sources.scan import scan_table
 from tarmac.sources.versioned import VersionedTable
 from tests.test_flights import f3
@@ -43,7 +44,18 @@ def test_csv_fields_quoting_and_counts(spark):
 
 def test_field_count_of_empty_line(spark):
     df = spark.createDataFrame([("",), ("a,b",)], "line string")
-    assert [r.n for r in df.select(C.field_count("line").alias("n")).collect()] == [1, 2]
+    assert [r.n for r in C.with_fields(df, "line", "values").select(F.size("values").alias("n")).collect()] == [1, 2]
+
+
+def test_a_line_is_split_once(spark, small, scratch):
+    """However many fields a job reads and filters on."""
+    tables.flight_records(spark, small).select("Year", "Month").write.csv(scratch + "/csv")
+    read = flights.read_flight_csv(spark, scratch + "/csv")
+    jobs = [flights.report_lines(read, "2008"), store.parse_flight_csv(spark, small).where("Year = '2008' and Dest <> ''"),
+            store.line_problems(tables.flight_csv_lines(spark, small))]
+    for job in jobs:
+        plan = job._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("regexp_extract_all") == 1
 
 
 def test_populate_replaces_whole_table_and_keys_by_offset(spark, scratch):
