@@ -109,12 +109,14 @@ def licence_passages(docs: DataFrame, digests: DataFrame, heads: list[str], long
         F.exists(F.array(*map(F.lit, heads)), lambda head: F.startswith(
             F.array_join(F.slice(F.col("lines.words"), i + 1, HEAD), " "), head))
     places = F.filter(F.transform("lines", lambda line, i: F.when(begins(line, i), i)), lambda i: i.isNotNull())
+    lengths = F.array(*map(F.lit, sorted({len(h) for h in heads})))
     runs = docs.select("doc_id", lines.alias("lines")).select("doc_id", "lines", F.explode(places).alias("i")).select(
         "doc_id", F.col("lines")[F.col("i")]["position"].alias("position"),
         F.array_join(F.slice("lines.words", F.col("i") + 1, F.lit(longest)), "\n").alias("run"))
     plain = F.translate("run", "\n", " ")
     own = F.substring("run", F.lit(1), F.col("size"))
-    return runs.join(F.broadcast(digests), F.startswith(plain, F.col("head"))) \
+    begun = runs.withColumn("head", F.explode(F.array_distinct(F.transform(lengths, lambda n: F.substring(plain, F.lit(1), n)))))
+    return begun.join(digests, "head") \
         .where(F.substring("run", F.col("size") + 1, F.lit(1)).isin("", "\n") & F.contains(own, F.lit("\n"))) \
         .where(F.sha2(F.translate(own, "\n", " "), 256) == F.col("digest")) \
         .select("doc_id", "licence", F.lit("lines").alias("part"), "position")
@@ -124,9 +126,9 @@ def licence_scan(docs: DataFrame, known: tuple[tuple[str, str], ...] = KNOWN_LIC
     """``doc_id, licence, part, position`` for every known licence text in ``docs`` (``doc_id, text``).
 
     Three kinds of ``part`` are compared, each as an entire text: the ``document``, its paragraphs
-    (cut at blank lines) and its lines; ``position`` counts from 0. A part that cannot be a licence,
-    because it has more than twice the characters of the longest known text, gets no digest unless
-    it holds a copyright line, whose length is unbounded. A fourth kind, ``lines``, is a run of whole
+    (cut at blank lines) and its lines; ``position`` counts from 0. No digest is made of a part whose words
+    alone are more than twice as long as the longest known text, unless it holds a copyright line, which
+    would be left out. A fourth kind, ``lines``, is a run of whole
     lines anywhere in the document, with its first line as ``position``.
 
     Null and empty texts match nothing. A text that is several kinds of part is reported as each.
@@ -148,7 +150,8 @@ def licence_scan(docs: DataFrame, known: tuple[tuple[str, str], ...] = KNOWN_LIC
         part("document", F.array(text)),
         F.when(F.size(paragraphs) > 1, part("paragraph", paragraphs)).otherwise(F.array()),
         F.when(F.contains(text, F.lit("\n")), part("line", F.split(text, "\n"))).otherwise(F.array()))
-    short = lambda p: (F.length(p["content"]) <= most) | p["content"].rlike(r"(?i)copyright|\(c\)|©")
+    words = lambda p: F.regexp_replace(p["content"], r"[^\p{L}\p{N}]++", " ")
+    short = lambda p: (F.length(p["content"]) <= most) | p["content"].rlike(r"(?i)copyright|\(c\)|©") | (F.length(words(p)) <= most)
     matches = docs.select("doc_id", F.explode(F.filter(parts, short)).alias("p")).select("doc_id", "p.*") \
         .withColumn("digest", F.sha2(canonical(F.col("content")), 256)).join(digests, "digest")
     return matches.select("doc_id", "licence", "part", "position") \

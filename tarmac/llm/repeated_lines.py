@@ -68,16 +68,17 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 40, min_documents:
     are taken as copies of one document. Added columns replace columns of the same name."""
     bitmaps = keep_bitmaps(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")),
                            min_chars, min_documents)
-    bitmaps = bitmaps.select(F.col("doc_id").alias("_id"), F.col("keep").alias("_keep"))
-    lines = lines_of("text")
+    bitmaps = bitmaps.select(F.col("doc_id").alias("id"), "keep")
+    rows = docs.select(F.struct("*").alias("row"))  # so that no name of theirs clashes with those used here
+    lines = lines_of("row.text")
     stays = F.filter(lines, lambda line, i: F.coalesce(
-        F.getbit(F.try_element_at("_keep", F.expr("cast(0 as int)") + F.floor(i / 64).cast("int")), i % 64) == 1,
-        F.lit(True)))
-    joined = docs.join(bitmaps, docs["doc_id"] == bitmaps["_id"], "left").withColumns({
-        "n_lines": F.size(lines).cast("long"), "_stays": F.when(F.col("_keep").isNotNull(), stays)})
-    return joined.withColumns({
-        "n_dropped": F.coalesce(F.col("n_lines") - F.size("_stays"), F.lit(0)).cast("long"),
-        "text": F.coalesce(F.array_join("_stays", "\n"), "text", F.lit(""))}).drop("_id", "_keep", "_stays")
+        F.getbit(F.try_element_at("keep", F.expr("cast(0 as int)") + F.floor(i / 64).cast("int")), i % 64) == 1, F.lit(True)))
+    joined = rows.join(bitmaps, F.col("row.doc_id") == F.col("id"), "left").select(
+        "row", F.size(lines).cast("long").alias("n_lines"), F.when(F.col("keep").isNotNull(), stays).alias("stay"))
+    columns = {c: F.col("row")[c].alias(c) for c in docs.columns}
+    return joined.select(*(columns | {
+        "text": F.coalesce(F.array_join("stay", "\n"), "row.text", F.lit("")).alias("text"), "n_lines": F.col("n_lines"),
+        "n_dropped": F.coalesce(F.col("n_lines") - F.size("stay"), F.lit(0)).cast("long").alias("n_dropped")}).values())
 
 
 def repeated_line_removal(spark: SparkSession, root: str) -> DataFrame:

@@ -104,7 +104,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     choice = lambda ids, mark: ids.select("doc_id", F.lit(mark).alias("toxic")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     chosen = choice(marks.where("toxic = 1"), True).unionByName(choice(docs.where("doc_id is not null"), False))
-    texts = docs.join(F.broadcast(chosen), "doc_id").persist()  # at most 2 x sample ids
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").persist()  # at most 2 x sample ids
     counts = feature_rows(texts).select("toxic", F.explode("found").alias("feature")).groupBy("feature") \
         .agg(F.count_if("toxic").alias("p"), F.count_if(~F.col("toxic")).alias("u")).where("p >= 5")
     n_toxic = texts.where("toxic").count()

@@ -193,7 +193,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, per_
     header = header_lines(
         WARC_Type=F.when(is_copy, "revisit").otherwise("response"),
         WARC_Record_ID=F.coalesce(urn("page_id"), F.lit(f"<{PAGE_ID}>")),
-        WARC_Date=F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ssXXX"),
+        WARC_Date=F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         WARC_Target_URI=F.col("url"), WARC_Payload_Digest=F.concat(F.lit("sha1:"), base32("sha1")),
         WARC_Refers_To=urn("refers_to"), WARC_Profile=F.when(is_copy, PROFILE),
         Content_Type=F.lit("application/http; msgtype=response"), Content_Length=F.octet_length("block"))

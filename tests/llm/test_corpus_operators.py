@@ -103,6 +103,14 @@ def test_repeated_lines(docs, empty):
     assert repeated_lines.without_repeated_lines(empty).collect() == []
 
 
+def test_columns_of_any_name_pass_through_line_removal(spark):
+    rows = [(i, SHARED + f"\nown {i}", "a", "b", "c", "d") for i in range(5)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, _id string, keep string, id string, row string")
+    got = repeated_lines.without_repeated_lines(df)
+    assert got.columns == [*df.columns, "n_lines", "n_dropped"]
+    assert sorted(tuple(r)[:6] for r in got.collect()) == [(i, f"own {i}", "a", "b", "c", "d") for i in range(4)] + [rows[4]]
+
+
 def test_rules_policies_and_ablations(spark, empty):
     texts = [None, "", "a b", "x # | y " * 20, "one two three four five six one two three four five 7 8 9 10", "é " * 30 + "\n\n"]
     ledger = rules.rule_ledger(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).persist()
@@ -197,6 +205,14 @@ def test_licence_texts_in_other_spellings(spark, empty):
     assert {r.part for r in got if r.doc_id == 1} >= {"document"} and licences.licence_scan(empty).collect() == []
 
 
+def test_padded_notices_are_found_by_a_hash_join(spark):
+    notice = "Released under the MIT License."
+    df = spark.createDataFrame([(1, notice + " " * 90_000), (2, "\n" * 90_000 + notice), (3, notice + " or not" * 20_000)], "doc_id long, text string")
+    found = licences.licence_scan(df)
+    assert {(r.doc_id, r.licence) for r in found.collect()} == {(1, "MIT"), (2, "MIT")}
+    assert "NestedLoop" not in found._jdf.queryExecution().toString()
+
+
 def test_wrapped_licences_are_found_inside_files(spark):
     mit, isc = (next(t for name, t in licences.KNOWN_LICENCES if name == n and len(t) > 500) for n in ("MIT", "ISC"))
     mit = "\n\n".join(textwrap.fill(t, 78) for t in re.split(r"(?<=conditions:) |(?<=Software\.) (?=THE)", mit))
@@ -217,7 +233,7 @@ def test_common_licences_are_known(spark):
 
 def test_toxicity_is_learnt_from_examples_and_unlabelled_text(spark, empty):
     rows = [(i, prose(i, 40) + (" you blorgface" if i % 5 == 0 else "")) for i in range(400)]
-    df = spark.createDataFrame(rows, "doc_id long, text string")
+    df = spark.createDataFrame([(*row, "x", "y") for row in rows], "doc_id long, text string, toxic string, found string")
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(200)], "doc_id long, toxic int")
     model = toxicity.fit(df.where("doc_id < 200"), labels)
     got = toxicity.toxicity_scores(df, model).where("doc_id >= 200").collect()
