@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import tokens
+from tarmac.operators.similar import similar_sets
 from tarmac.session import new_output_path
 from tarmac.sources import tables
 
@@ -86,6 +87,15 @@ def word_collocations(spark: SparkSession, root: str, min_count: int = 5, min_sc
     return associated_pairs(spark.read.schema(pairs.schema).parquet(path), min_count, min_score)
 
 
+def similar_text_files(spark: SparkSession, root: str, percent: int = 80) -> DataFrame:
+    """Pairs of text files with much the same vocabulary: ``percent`` % or more of the words that either uses
+    occur in both. A word is a token as written."""
+    words = tables.text_lines(spark, root).select(F.col("file_name").alias("owner"), F.explode(tokens("line")).alias("item"))
+    return similar_sets(words, percent).select(
+        F.col("first").alias("first_file"), F.col("second").alias("second_file"), F.col("shared").alias("shared_words"),
+        F.col("either").alias("words"))
+
+
 _TOKENS = r"list_filter(regexp_split_to_array(line, '[ \t\n\r\f]+'), lambda x: x <> '')"
 
 WORD_COLLOCATIONS_SQL = f"""WITH w AS (SELECT {_TOKENS} AS w FROM text_lines),

@@ -11,10 +11,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.operators import similar
 from tarmac.operators.graph import core_numbers
 from tarmac.operators.sequence import number_within
-from tarmac.plans import aircraft, shifts, versions, vocabulary
+from tarmac.plans import aircraft, resent, shifts, store, versions, vocabulary
 from tarmac.plans.quality import FLIGHT_KEY
+from tarmac.schema import FLIGHT_FIELDS
 from tarmac.sources.text import read_lines_with_offsets
 from tests.flight_rows import records
 
@@ -138,3 +140,62 @@ def test_every_kind_of_line_end_keeps_offsets(spark, scratch, split):
     got = sorted(tuple(x) for x in read_lines_with_offsets(spark, scratch).collect())
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("percent", [80, 50, 34])
+def test_similar_sets_equal_all_pairs(spark, percent):
+    r = random.Random(percent)
+    sets = {}
+    for k in range(40):
+        base = r.choice([range(0, 12), range(8, 30), range(25, 31)])
+        sets[f"s{k:02d}"] = frozenset(i for i in base if r.random() < r.choice([1, 0.9, 0.5])) or frozenset([99])
+    rows = [(o, str(i)) for o, items in sets.items() for i in items] * 2 + [(None, "1"), ("s00", None)]
+    got = similar.similar_sets(spark.createDataFrame(rows, "owner string, item string"), percent).collect()
+    least = {items: min(o for o in sets if sets[o] == items) for items in sets.values()}
+    want = {(least[i], o, len(i), len(i)) for o, i in sets.items() if least[i] != o}
+    want |= {(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in itertools.combinations(sorted(least.values()), 2)
+             if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])}
+    assert len(got) == len(want) and {tuple(x) for x in got} == want
+
+
+def test_similar_text_files_share_words(spark, small):
+    got = vocabulary.similar_text_files(spark, small, percent=5).collect()
+    words = {}
+    for x in vocabulary.tables.text_lines(spark, small).select("file_name", "line").collect():
+        words.setdefault(x.file_name, set()).update(w for w in re.split("[ \t\n\r\f]+", x.line) if w)
+    want = {(a, b) for a, b in itertools.combinations(sorted(words), 2) if 100 * len(words[a] & words[b]) >= 5 * len(words[a] | words[b])}
+    assert {(x.first_file, x.second_file) for x in got} == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_changes_of_resent_files_equal_brute_force(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    files = {}
+    for x in sorted(store.parse_flight_csv(spark, root).collect(), key=lambda x: x.line_offset):
+        flights = files.setdefault(x.src_file, {})
+        if x.Year != "Year" and all(x[c] for c in FLIGHT_KEY):
+            flights[tuple(x[c] for c in FLIGHT_KEY)] = x
+    want = set()
+    for name in files:
+        first = name.removesuffix(".resend.csv") + ".csv"
+        if name.endswith(".resend.csv") and first in files:
+            old, new = files[first], files[name]
+            want |= {(name, *k, "removed", None, None, None) for k in old.keys() - new.keys()}
+            want |= {(name, *k, "added", None, None, None) for k in new.keys() - old.keys()}
+            want |= {(name, *k, "changed", c, old[k][c], new[k][c]) for k in old.keys() & new.keys() for c in FLIGHT_FIELDS if old[k][c] != new[k][c]}
+    got = resent.resent_file_changes(spark, root).collect()
+    assert len(got) == len(want) > 0 and {tuple(x) for x in got} == want
+    pairs = {(x.first_file, x.second_file) for x in resent.similar_flight_files(spark, root, percent=60).collect()}
+    assert pairs and all(a.split(".")[0] == b.split(".")[0] for a, b in pairs)
+
+
+def test_single_keys_are_found_by_reading_few_rows(spark, small, scratch):
+    table = store.tables.flight_store(spark, small)
+    store.write_key_index(table.repartition(16, "row_key"), scratch + "/index", keys_per_group=1000)
+    key = table.select("row_key").first().row_key
+    found = store.flight_key_lookup(spark, small, [key, "no such key"], scratch + "/index")
+    assert [x.row_key for x in found.collect()] == [key]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < table.count() / 4
+    ends = sorted(x.row_key for x in store.flight_key_lookup(spark, small).collect())
+    assert ends == list(table.agg(F.min("row_key"), F.max("row_key")).first())
