@@ -1,179 +1,46 @@
 """A quality classifier: how well a language model of trusted text predicts a document.
 
-The model is an interpolated modified Kneser-Ney model over runs of four characters, in 64 classes.
-Counts of runs, of their contexts and of their lower orders are joined in shards. The finished
-probabilities have at most 64^4 entries, so every task can hold them whatever the corpus size, and
-documents are scored where they are read. Each language has its own limit, a quantile of the
-perplexity of its trusted text.
+Half of the trusted documents train the model; the others, which it has not seen, set the limits. Each
+language has its own limit, a quantile of the perplexity of its trusted text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm import word_model
 from tarmac.llm.stored import stored
-from tarmac.llm.words import map_texts, pieces, text_bytes
 from tarmac.sources.tables import read_table
 
-ORDER = 4
-CLASSES = 64
 QUANTILE = 0.995
 """Share of a language's trusted text that its limit lets pass."""
 
-def character_classes() -> np.ndarray:
-    """The class of every UTF-8 byte: each small letter, all capitals, digits, line ends, spaces,
-    frequent marks one by one, other marks, first bytes of longer characters, and their other bytes
-    by their last four bits."""
-    classes = np.zeros(256, np.int64)
-    marks = b".,!?;:'\"-()|#*$%"
-    classes[0x21:0x7F] = 1
-    classes[list(marks)] = np.arange(2, 18)
-    classes[0x20], classes[0x0A], classes[0x09] = 18, 19, 18
-    classes[ord("0"):ord("9") + 1] = 20
-    classes[ord("A"):ord("Z") + 1] = 21
-    classes[ord("a"):ord("z") + 1] = np.arange(22, 48)
-    classes[0x80:0xC0] = 48 + np.arange(64) % 16
-    return classes
-
-
-BYTE_CLASSES = character_classes()
-
-
-class Model(NamedTuple):
-    """For each order, the runs seen with their probabilities, and the weight that each context
-    leaves to the next lower order."""
-
-    runs: list[np.ndarray]
-    chances: list[np.ndarray]
-    contexts: list[np.ndarray]
-    weights: list[np.ndarray]
-
-    def log_table(self) -> np.ndarray:
-        """Logarithm of the last character's probability, for every run of ``ORDER`` classes."""
-        table = np.full(CLASSES, 1 / CLASSES, np.float32)
-        for k in range(ORDER):
-            left = np.ones(CLASSES ** k, np.float32)
-            left[self.contexts[k]] = self.weights[k]
-            table = np.repeat(left, CLASSES) * (np.tile(table, CLASSES) if k else table)
-            table[self.runs[k]] = self.chances[k]
-        return np.log(table, out=table)
-
-
-def run_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A number for the run that ends at each byte of each text, and each row's range.
-
-    Texts count as if line ends stood before them."""
-    lead = pa.scalar("\n" * (ORDER - 1), pa.large_string())
-    joined = pc.binary_join_element_wise(lead, texts.cast(pa.large_string()).fill_null(""),
-                                         pa.scalar("", pa.large_string()))
-    data, rows = text_bytes(joined)
-    classes = BYTE_CLASSES[data]
-    codes = np.zeros(len(data), np.int64)
-    for k in range(ORDER):
-        codes[ORDER - 1:] += classes[k:len(data) - ORDER + 1 + k] * CLASSES ** (ORDER - 1 - k)
-    own = np.ones(len(data), bool)
-    for k in range(ORDER - 1):
-        own[rows[:-1] + k] = False
-    return codes[own], rows - np.arange(len(rows)) * (ORDER - 1)
-
-
-def count_runs(docs: DataFrame) -> DataFrame:
-    """``run, n``: how often each run of ``ORDER`` classes occurs in ``docs``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch):
-                codes, runs = pd.factorize(run_codes(piece.column("text"))[0])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(runs), pa.array(np.bincount(codes, minlength=len(runs)))], names=["run", "n"])
-
-    return map_texts(docs.select("text"), count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-
-
-def discounts(counts: dict[int, int]) -> list[float]:
-    """What modified Kneser-Ney takes off counts of 1, 2 and more, from how many runs have which count."""
-    n = [counts.get(i, 0) for i in range(1, 5)]
-    if not all(n):
-        return [0.5, 0.75, 0.9]
-    y = n[0] / (n[0] + 2 * n[1])
-    return [min(max(i + 1 - (i + 2) * y * n[i + 1] / n[i], 0.05), i + 0.95) for i in range(3)]
-
-
-def fit(trusted: DataFrame) -> Model:
-    """Train on the whole ``text`` of ``trusted``. Without text, all characters are equally likely."""
-    levels = [stored(count_runs(trusted), "runs")]
-    for k in range(ORDER - 1, 0, -1):
-        levels.insert(0, stored(levels[0].groupBy((F.col("run") % CLASSES ** k).alias("run"))
-                                .agg(F.count(F.lit(1)).alias("n")), "runs"))
-    model = Model([], [], [], [])
-    lower = None
-    for k, level in enumerate(levels):
-        few = {r.n: r.runs for r in level.where("n <= 4").groupBy("n").agg(F.count(F.lit(1)).alias("runs")).collect()}
-        off = discounts(few)
-        taken = F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
-        context = F.floor(F.col("run") / CLASSES).alias("context")
-        contexts = level.groupBy(context).agg(F.sum("n").alias("total"), F.sum(taken).alias("taken")) \
-            .select("context", "total", (F.col("taken") / F.col("total")).alias("weight"))
-        below: Column = F.lit(1 / CLASSES)
-        joined = level.withColumn("context", context).join(contexts, "context")
-        if lower is not None:
-            joined = joined.join(lower.select(F.col("run").alias("ending"), F.col("chance").alias("below")),
-                                 F.col("run") % CLASSES ** k == F.col("ending"))
-            below = F.col("below")
-        lower = stored(joined.select(
-            "run", ((F.col("n") - taken) / F.col("total") + F.col("weight") * below).alias("chance")), "chances")
-        seen, left = lower.toPandas(), contexts.select("context", "weight").toPandas()  # at most 64^4 and 64^3 rows
-        model.runs.append(seen["run"].to_numpy(np.int64))
-        model.chances.append(seen["chance"].to_numpy(np.float32))
-        model.contexts.append(left["context"].to_numpy(np.int64))
-        model.weights.append(left["weight"].to_numpy(np.float32))
-    return model
-
-
-def perplexities(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id, lang, perplexity`` of every row of ``docs``; null for texts without characters."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = model.log_table()
-        for batch in batches:
-            for piece in pieces(batch):
-                codes, rows = run_codes(piece.column("text"))
-                sums = np.concatenate([[0.0], np.cumsum(table[codes], dtype=np.float64)])
-                size = np.diff(rows)
-                mean = (sums[rows[1:]] - sums[rows[:-1]]) / np.maximum(size, 1)
-                yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc_id"), piece.column("lang"), pa.array(np.exp(-mean), mask=size == 0)],
-                    names=["doc_id", "lang", "perplexity"])
-
-    return map_texts(docs, score, "doc_id long, lang string, perplexity double")
-
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """``doc_id, lang, perplexity, most, kept`` for every row of ``docs`` (``doc_id, text, lang``).
 
     Trusted text is that of documents which ``labels`` (``doc_id, quality``) mark with quality 1. A
     document is kept when its perplexity is at most ``most``, the ``quantile`` of its language's trusted
-    documents. A null language, or one without trusted text, takes the quantile over all of them. The texts are joined with the trusted ids in the same way at every size. Without any trusted document, everything with text is kept.
+    documents that did not train the model, or of all its trusted ones if there are no such. A null
+    language, or one without trusted text, takes the quantile over all languages. Without any trusted
+    document, everything with words is kept.
 
-    Null and empty texts have no perplexity and are not kept. Repeated rows get equal results, a row
-    without an id is judged like any other, and other columns are ignored."""
+    Texts without words, null ones among them, have no perplexity and are not kept. Repeated rows get
+    equal results, a row without an id is judged like any other, and other columns are ignored."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string"))
-    trusted = labels.where("quality = 1").select(F.col("doc_id").cast("long")).distinct()
-    model = fit(texts.join(trusted.hint("merge"), "doc_id", "left_semi"))
-    scores = stored(perplexities(texts, model), "perplexities")
-    known = scores.join(trusted, "doc_id", "left_semi").where("perplexity is not null")
-    limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)).alias("own")
-    limits = stored(known.where("lang is not null").groupBy("lang").agg(limit), "limits")
-    overall = known.agg(limit).first()[0]
-    most = F.coalesce("own", F.lit(overall).cast("double"), F.lit(float("inf")))
+    trusted = stored(labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
+                     .withColumn("trains", F.crc32(F.col("doc_id").cast("string")) % 2 == 0), "trusted")
+    model = word_model.fit(texts.join(trusted.where("trains"), "doc_id", "left_semi"))
+    scores = stored(word_model.perplexities(texts, model), "perplexities")
+    known = scores.join(trusted, "doc_id").where("perplexity is not null")
+
+    def limit(of: str) -> Column:
+        return F.percentile_approx(F.expr(of), F.lit(quantile), F.lit(10_000))
+
+    own = F.coalesce(limit("if(trains, null, perplexity)"), limit("perplexity")).alias("own")
+    limits = stored(known.where("lang is not null").groupBy("lang").agg(own), "limits")
+    most = F.coalesce("own", F.lit(known.agg(own).first()[0]).cast("double"), F.lit(float("inf")))
     return scores.join(limits, "lang", "left").select("doc_id", "lang", "perplexity", most.alias("most")) \
         .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("most"), F.lit(False)))
 

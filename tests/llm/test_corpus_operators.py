@@ -262,12 +262,6 @@ def test_a_rare_language_has_its_own_limit(spark):
     assert {r.doc_id for r in kept} == {300, 301}
 
 
-def test_probabilities_of_the_quality_model_sum_to_one(spark):
-    model = quality.fit(spark.createDataFrame([(prose(i),) for i in range(20)], "text string"))
-    sums = np.exp(model.log_table()).reshape(-1, quality.CLASSES).sum(axis=1)
-    assert np.allclose(sums, 1, atol=1e-3)
-
-
 def test_stages_return_the_columns_of_documents(spark, tmp_path):
     rows = [(i, t, "en", "s", len(t or "")) for i, t in TEXTS]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
