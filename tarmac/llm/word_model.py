@@ -41,11 +41,11 @@ BLOCKS = """shard int, gram long, gain double, block long, grams binary, times b
 
 
 class WordModel(NamedTuple):
-    """``gains`` (``gram, gain``), their number, the spelling table and the weight of spelling."""
+    """``gains`` (``gram, gain``), their number, the spelling model and the weight of spelling."""
 
     gains: DataFrame
     entries: int
-    letters: np.ndarray
+    letters: spelling.Model
     unseen: float
 
 
@@ -75,10 +75,11 @@ def spelled(found: Words, at: np.ndarray, letters: np.ndarray) -> np.ndarray:
     return np.add.reduceat(letters[codes].astype(np.float64), first[:-1])
 
 
-def count_pairs(docs: DataFrame, letters: np.ndarray) -> DataFrame:
+def count_pairs(docs: DataFrame, model: spelling.Model) -> DataFrame:
     """``context, word, n, spelled``: how often each word follows each other one in ``docs`` (``text``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        letters = model.log_table()
         for batch in batches:
             for piece in pieces(batch, most=BLOCK_BYTES):
                 found, after = read_words(piece.column("text"))
@@ -104,7 +105,7 @@ def left_over(counts: DataFrame, n: str) -> Column:
 
 def fit(docs: DataFrame) -> WordModel:
     """Train on the whole ``text`` of ``docs``. Without text, only an even spelling model remains."""
-    letters = spelling.fit(docs).log_table()
+    letters = spelling.fit(docs)
     pairs = stored(count_pairs(docs, letters), "pairs")
     rest = F.when(F.col("n") >= SEEN, left_over(pairs, "n")).otherwise(0.0)
     contexts = pairs.groupBy(F.col("context").alias("word")).agg(
@@ -140,9 +141,10 @@ def gram_filter(gains: DataFrame) -> np.ndarray:
 def ask(docs: DataFrame, model: WordModel, shards: int) -> DataFrame:
     """One row for each block of documents and shard: the block's words and pairs that the shard may know,
     how often each occurs, and in which of the block's documents."""
-    bits, letters, unseen = gram_filter(model.gains), model.letters, np.log(model.unseen)
+    bits, spellings, unseen = gram_filter(model.gains), model.letters, np.log(model.unseen)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        letters = spellings.log_table()
         first_number = TaskContext.get().partitionId() << 32
         cut = (piece for batch in batches for piece in pieces(batch, most=BLOCK_BYTES))
         for number, piece in enumerate(cut, first_number):

@@ -66,7 +66,7 @@ def test_perplexity_equals_a_direct_model(spark, monkeypatch):
     known = [chain(i) for i in range(30)] + [None, "", "once only", "\u00fcber w1x"]
     asked = known[:10] + [shuffled(3), "new words \u00e9t\u00e9", "w1x", "w1x", chain(9, 20_000), " \n", None, "\0 w2x"]
     model = word_model.fit(spark.createDataFrame([(t,) for t in known], "text string"))
-    chance = direct_model(known, model.letters)
+    chance = direct_model(known, model.letters.log_table())
     rows = [(None if i == 3 else i, t, "en") for i, t in enumerate(asked)]
     found = word_model.perplexities(spark.createDataFrame(rows, SCHEMA).repartition(3), model).collect()
     assert len(found) == len(rows)
