@@ -132,9 +132,9 @@ def gram_filter(gains: DataFrame) -> np.ndarray:
     """One bit for each known word and pair, 64 to an entry."""
     place = F.shiftrightunsigned("gram", 64 - FILTER_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
-    found = gains.groupBy(F.shiftright(place, 6).alias("entry")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    found = gains.groupBy(F.shiftright(place, 6).alias("entry")).agg(F.bit_or(bit).alias("bits")).toArrow()  # at most 2^21 rows
     bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    bits[found["entry"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    bits[found["entry"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return bits
 
 
@@ -154,7 +154,7 @@ def ask(docs: DataFrame, model: WordModel, shards: int) -> DataFrame:
             size = found.ends - found.starts + 1
             row = np.repeat(np.arange(piece.num_rows), np.diff(found.rows))
             spelt = np.add.reduceat(chance[own], found.rows[:-1])
-            letters_of = np.where(np.diff(found.rows) > 1, np.add.reduceat(size, found.rows[:-1]), 0)
+            length = np.where(np.diff(found.rows) > 1, np.add.reduceat(size, found.rows[:-1]), 0)
             grams = np.concatenate([found.hashes, pair_codes(found.hashes, found.hashes[after])])
             owners = np.concatenate([row, row]).astype(np.uint16)
             near = passes(bits, grams)
@@ -167,7 +167,7 @@ def ask(docs: DataFrame, model: WordModel, shards: int) -> DataFrame:
             token = np.append(starts, len(grams))[edges]
             block = mix(found.hashes.sum(keepdims=True) + np.uint64(number)).view(np.int64)
             listed = pa.StructArray.from_arrays(
-                [piece.column("doc_id"), piece.column("lang"), pa.array(spelt), pa.array(letters_of)],
+                [piece.column("doc_id"), piece.column("lang"), pa.array(spelt), pa.array(length)],
                 names=["doc_id", "lang", "spelled", "size"])
             home = number % shards
             docs_of = pa.ListArray.from_arrays(
