@@ -31,7 +31,7 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, quantile: float = QUANT
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string"))
     trusted = stored(labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
                      .withColumn("trains", F.crc32(F.col("doc_id").cast("string")) % 2 == 0), "trusted")
-    model = word_model.fit(texts.join(trusted.where("trains"), "doc_id", "left_semi"))
+    model = word_model.fit(stored(word_model.documents_among(texts, trusted.where("trains")), "training"))
     scores = stored(word_model.perplexities(texts, model), "perplexities")
     known = scores.join(trusted, "doc_id").where("perplexity is not null")
 

@@ -128,20 +128,33 @@ def fit(docs: DataFrame) -> WordModel:
     return WordModel(gains, gains.count(), letters, unseen)
 
 
-def gram_filter(gains: DataFrame) -> np.ndarray:
-    """One bit for each known word and pair, 64 to an entry."""
+def hash_filter(hashes: DataFrame) -> np.ndarray:
+    """One bit for each ``gram`` of ``hashes``, 64 to an entry."""
     place = F.shiftrightunsigned("gram", 64 - FILTER_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
-    found = gains.groupBy(F.shiftright(place, 6).alias("entry")).agg(F.bit_or(bit).alias("bits")).toArrow()  # at most 2^21 rows
+    found = hashes.groupBy(F.shiftright(place, 6).alias("entry")).agg(F.bit_or(bit).alias("bits")).toArrow()  # at most 2^21 rows
     bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     bits[found["entry"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return bits
 
 
+def documents_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``text`` of the rows of ``docs`` whose ``doc_id`` is in ``ids``. A filter drops most other rows before
+    their texts are shuffled for the join."""
+    bits = hash_filter(ids.select(F.xxhash64("doc_id").alias("gram")))
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(bits, batch.column("gram").to_numpy().view(np.uint64))))
+
+    return map_texts(docs.select("doc_id", "text", F.xxhash64("doc_id").alias("gram")), near,
+                     "doc_id long, text string, gram long").join(ids, "doc_id", "left_semi").select("text")
+
+
 def ask(docs: DataFrame, model: WordModel, shards: int) -> DataFrame:
     """One row for each block of documents and shard: the block's words and pairs that the shard may know,
     how often each occurs, and in which of the block's documents."""
-    bits, spellings, unseen = gram_filter(model.gains), model.letters, np.log(model.unseen)
+    bits, spellings, unseen = hash_filter(model.gains), model.letters, np.log(model.unseen)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = spellings.log_table()
