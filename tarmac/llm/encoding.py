@@ -1,11 +1,14 @@
 """Byte-pair encoding and decoding that encodes a chunk of text once, however often it occurs.
 
-Texts are cut where their content says so, which makes equal passages fall into equal chunks in
-every document. Running hashes name the chunks; a task encodes those it has not met and copies the
-ids of the others. A chunk normally begins at white space or at a stop after a letter, where the
-tokenizers meant here split texts before they merge. Long runs without such a place are cut by a
-rolling hash, and each of these cuts is then checked: where encoding both sides together gives other
-ids, the chunks are joined and encoded again.
+Texts are cut where a rolling hash of their content says so, which makes equal passages fall into equal
+chunks in every document. Running hashes name the chunks; a task encodes those it has not met and copies
+the ids of the others. Each chunk is encoded together with the beginning of the next one, which shows
+whether the tokenizer has a border between them. Where it has none, the chunks are joined and encoded
+again, until all joins agree. Ids are therefore those of the whole text, also with tokenizers whose merges
+cross white space.
+
+``WordEncoder`` cuts at every word instead. It is faster where little text repeats, but needs a tokenizer
+that splits texts at white space before it merges.
 """
 
 from __future__ import annotations
@@ -22,11 +25,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from tarmac.llm.words import BYTE_VALUES, SPACE, map_texts, pieces, powers, span_hashes, text_bytes
+from tarmac.llm.words import BASE, BYTE_VALUES, SPACE, map_texts, mix, pieces, powers, span_hashes, text_bytes
 from tarmac.sources.tables import read_table
 
 REMEMBERED = 1_500_000
-"""Chunks whose ids a task remembers; it starts afresh when it has met more."""
+"""Words whose ids a task remembers; it starts afresh when it has met more."""
+REMEMBERED_CHUNKS = 250_000
+"""The same for chunks, which are longer."""
+CHUNK_BITS = 8
+"""Zero bits of the rolling hash at which a chunk ends; each one doubles the mean length of chunks."""
+AHEAD = 16
+"""Bytes of the next chunk that a chunk is encoded with. Tokenizers look no further ahead to split a text."""
 LONG_RUN = 1_024
 """Bytes without a cut from which on a run is cut by its rolling hash."""
 ROLLING = 16
@@ -63,17 +72,19 @@ def joins(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut[:-1])
 
 
-def rolling_cuts(run: np.ndarray) -> np.ndarray:
-    """Places in a run of bytes where the hash of the last few bytes has six zero bits."""
+def rolling_cuts(run: np.ndarray, bits: int = 6) -> np.ndarray:
+    """Places in a run of bytes where the hash of the last few bytes starts with ``bits`` zero bits."""
     up, down = powers(len(run) + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[run] * up[:-1])])
     window = (sums[ROLLING:-1] - sums[:-ROLLING - 1]) * down[:-ROLLING - 1]
-    at = np.flatnonzero((window >> np.uint64(58)) == 0) + ROLLING
+    at = np.flatnonzero((window >> np.uint64(64 - bits)) == 0) + ROLLING
     return at[(run[at] & 0xC0) != 0x80]
 
 
-class ChunkEncoder:
-    """Encodes text columns with one tokenizer and remembers the ids of the chunks it has met."""
+class Encoder:
+    """Encodes text columns with one tokenizer and remembers the ids of the parts it has met."""
+
+    remembered = REMEMBERED
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -91,6 +102,102 @@ class ChunkEncoder:
         """Ids of each text on its own, without the tokens that a template would add."""
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def recall(self, hashes: np.ndarray, encode: Callable[[np.ndarray], list[list[int]]]) -> np.ndarray:
+        """Where the ids of each part are remembered; ``encode`` gives those of new parts, by their positions."""
+        part, hashes = pd.factorize(hashes)
+        first = np.empty(len(hashes), np.int64)
+        first[part[::-1]] = np.arange(len(part))[::-1]
+        order = np.argsort(hashes)
+        hashes, first = hashes[order], first[order]
+        if len(self.keys) + len(hashes) > self.remembered:
+            self.forget()
+        at = np.searchsorted(self.keys, hashes)
+        new = np.ones(len(hashes), bool)
+        if len(self.keys):
+            new = self.keys[np.minimum(at, len(self.keys) - 1)] != hashes
+        if new.any():
+            found = encode(first[new])
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            self.keys = np.insert(self.keys, at[new], hashes[new])
+            self.places = np.insert(self.places, at[new], len(self.ends) - 1 + np.arange(len(found)))
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, lengths.sum())])
+        place = np.empty(len(hashes), np.int64)
+        place[order] = self.places[np.searchsorted(self.keys, hashes)]
+        return place[part]
+
+    def laid_out(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The remembered ids of all parts laid end to end, and each part's range in them."""
+        lengths = self.ends[place + 1] - self.ends[place]
+        offsets = np.concatenate([[0], np.cumsum(lengths)])
+        return self.ids[np.arange(offsets[-1]) + np.repeat(self.ends[place] - offsets[:-1], lengths)], offsets
+
+
+class ChunkEncoder(Encoder):
+    """Encodes chunks that the content of texts delimits, and repairs their joins."""
+
+    remembered = REMEMBERED_CHUNKS
+
+    def forget(self) -> None:
+        super().forget()
+        self.agrees = np.zeros(0, bool)
+
+    def chunk_starts(self, data: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Where rows begin, and the first white space after each place that the rolling hash picks."""
+        space = SPACE[data]
+        gaps = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+        after = np.searchsorted(gaps, rolling_cuts(data, CHUNK_BITS))
+        return np.unique(np.concatenate([rows[:-1][np.diff(rows) > 0], gaps[after[after < len(gaps)]]]))
+
+    def encode_chunks(self, chunks: list[str], ahead: list[str]) -> list[list[int]]:
+        """Ids of each chunk in front of the text ``ahead``; ``agrees`` notes whether the text may be cut there.
+
+        It may if a word of the tokenizer ends at the cut and what follows has the ids that it has alone."""
+        both = self.tokenizer.encode_batch([c + a for c, a in zip(chunks, ahead)], add_special_tokens=False)
+        found, agrees = [], []
+        for chunk, rest, e, alone in zip(chunks, ahead, both, self.encode(ahead)):
+            ids = e.ids
+            k = len(ids) - len(alone)
+            found.append(ids[:k] if k > 0 else [])
+            agrees.append(not rest or bool(
+                k > 0 and alone and ids[k:] == alone and e.token_to_word(k - 1) != e.token_to_word(k)
+                and e.token_to_chars(k - 1)[1] <= len(chunk) <= e.token_to_chars(k)[0]))
+        self.agrees = np.concatenate([self.agrees, np.array(agrees, bool)])
+        return found
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts laid end to end, and each row's range in them."""
+        data, rows = text_bytes(texts)
+        content = data.tobytes()
+        starts = self.chunk_starts(data, rows)
+        joined = 1
+        while True:
+            ends = np.append(starts[1:], len(data))[:len(starts)]
+            row_end = rows[np.searchsorted(rows, starts, "right")]
+            ahead = np.minimum(ends + AHEAD, row_end)
+            hashes = mix(span_hashes(data, starts, ends) * BASE + span_hashes(data, ends, ahead))
+            place = self.recall(hashes, lambda new: self.encode_chunks(
+                [content[starts[i]:ends[i]].decode() for i in new],
+                [content[ends[i]:ahead[i]].decode(errors="ignore") for i in new]))
+            wrong = np.flatnonzero(~self.agrees[place])
+            if not len(wrong):
+                break
+            # Join these chunks with the next ones of their row, with twice as many each time.
+            last = np.searchsorted(starts, row_end[wrong])
+            change = np.zeros(len(starts) + 1, np.int64)
+            np.add.at(change, wrong + 1, 1)
+            np.add.at(change, np.minimum(wrong + 1 + joined, last), -1)
+            starts = starts[np.cumsum(change)[:-1] == 0]
+            joined *= 2
+        ids, offsets = self.laid_out(place)
+        return ids, offsets[np.searchsorted(starts, rows)]
+
+
+class WordEncoder(Encoder):
+    """Encodes single words, for tokenizers that split texts at white space and at stops before they merge.
+
+    Long runs without such a place are cut by the rolling hash, and these cuts are checked."""
+
     def settled(self, run: str, cuts: list[int]) -> list[int]:
         """Those cuts of a long run across which encoding agrees with its two sides.
 
@@ -127,45 +234,23 @@ class ChunkEncoder:
         data, rows = text_bytes(texts)
         starts = self.chunk_starts(data, rows)
         ends = np.append(starts[1:], len(data))[:len(starts)]
-        chunk, hashes = pd.factorize(span_hashes(data, starts, ends))
-        first = np.empty(len(hashes), np.int64)
-        first[chunk[::-1]] = np.arange(len(chunk))[::-1]
-        order = np.argsort(hashes)
-        hashes, first = hashes[order], first[order]
-        if len(self.keys) + len(hashes) > REMEMBERED:
-            self.forget()
-        at = np.searchsorted(self.keys, hashes)
-        new = np.ones(len(hashes), bool)
-        if len(self.keys):
-            new = self.keys[np.minimum(at, len(self.keys) - 1)] != hashes
-        if new.any():
-            content = data.tobytes()
-            found = self.encode([content[starts[i]:ends[i]].decode() for i in first[new]])
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            self.keys = np.insert(self.keys, at[new], hashes[new])
-            self.places = np.insert(self.places, at[new], len(self.ends) - 1 + np.arange(len(found)))
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, lengths.sum())])
-        place = np.empty(len(hashes), np.int64)
-        place[order] = self.places[np.searchsorted(self.keys, hashes)]
-        place = place[chunk]
-        lengths = self.ends[place + 1] - self.ends[place]
-        offsets = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.arange(offsets[-1]) + np.repeat(self.ends[place] - offsets[:-1], lengths)]
+        content = data.tobytes()
+        ids, offsets = self.laid_out(self.recall(span_hashes(data, starts, ends), lambda new: self.encode(
+            [content[starts[i]:ends[i]].decode() for i in new])))
         return ids, offsets[np.searchsorted(starts, rows)]
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> ChunkEncoder:
+def encoder(definition: str, kind: type[Encoder] = ChunkEncoder) -> Encoder:
     """The task's encoder for a tokenizer; tasks that share a Python worker share what it remembers.
 
     Spark runs a task on every core, so the tokenizer starts no threads of its own."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return ChunkEncoder(definition)
+    return kind(definition)
 
 
 def encoded(docs: DataFrame, definition: str, schema: str,
-            result: Callable[[ChunkEncoder, pa.RecordBatch, np.ndarray, np.ndarray], list[pa.Array]]) -> DataFrame:
+            result: Callable[[Encoder, pa.RecordBatch, np.ndarray, np.ndarray], list[pa.Array]]) -> DataFrame:
     """Encode ``docs`` (``doc_id, text``) piece by piece; ``result`` makes the columns of ``schema``."""
     names = [field.split()[0] for field in schema.split(", ")]
 
@@ -187,7 +272,7 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
     empty texts have no ids and decode to the empty text. Repeated rows each get a result; other
     columns are ignored."""
 
-    def columns(encode: ChunkEncoder, piece: pa.RecordBatch, ids: np.ndarray, rows: np.ndarray) -> list[pa.Array]:
+    def columns(encode: Encoder, piece: pa.RecordBatch, ids: np.ndarray, rows: np.ndarray) -> list[pa.Array]:
         lists = pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)), pa.array(ids))
         return [piece.column("doc_id"), lists,
                 pa.array(encode.tokenizer.decode_batch(lists.to_pylist(), skip_special_tokens=False), pa.string())]
@@ -199,7 +284,7 @@ def encoding_digests(docs: DataFrame, definition: str) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256``: fingerprints of what ``encode_documents``
     returns, made where the ids are, so that neither ids nor decoded texts leave their task."""
 
-    def columns(encode: ChunkEncoder, piece: pa.RecordBatch, ids: np.ndarray, rows: np.ndarray) -> list[pa.Array]:
+    def columns(encode: Encoder, piece: pa.RecordBatch, ids: np.ndarray, rows: np.ndarray) -> list[pa.Array]:
         lists = [ids[a:b].tolist() for a, b in zip(rows, rows[1:])]
         sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
         return [piece.column("doc_id"), pa.array(np.diff(rows)), pa.array([sha(" ".join(map(str, i))) for i in lists]),

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.encoding import ChunkEncoder, encoder, tokenizer_file
+from tarmac.llm.encoding import WordEncoder, encoder, tokenizer_file
 from tarmac.llm.words import map_texts, pieces
 from tarmac.session import new_output_path
 from tarmac.sources.tables import read_table
@@ -26,13 +26,15 @@ SCHEMA = "doc_id long, first long, n_tokens int, ids array<int>"
 def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int = END) -> None:
     """Write the ids of ``docs`` (``doc_id, text``) to ORC files under ``path``, which must not exist.
 
+    The tokenizer ``definition`` has to split texts at white space before it merges.
+
     Rows are in ascending order of ``doc_id`` within and across files. ``ids`` end with ``end_id``,
     the only id of a null or empty text; ``first`` counts the ids before them in their file, of which each
     task writes one, whatever the session's limit of rows in a file. Ids hardly
     shrink beyond their run-length coding, so stripes are not compressed again. Rows without an id come first, and repeated ids follow each other."""
 
     def encode_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode: ChunkEncoder = encoder(definition)
+        encode = encoder(definition, WordEncoder)
         total = 0
         for batch in batches:
             for piece in pieces(batch):

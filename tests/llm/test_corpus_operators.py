@@ -9,9 +9,10 @@ import textwrap
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 import corpus_pipeline
 from tarmac.llm import (decontamination, encoding, licences, near_duplicates, quality, repeated_lines, rules,
@@ -125,6 +126,29 @@ def test_rules_policies_and_ablations(spark, empty):
     assert rules.rule_ledger(empty).collect() == []
 
 
+def test_encoding_with_merges_across_white_space():
+    vocab = {c: i for i, c in enumerate(["a", "b", " ", "\n", "a ", " b", "a b", "a ba ", "bb"])}
+    bpe = models.BPE(vocab, [("a", " "), (" ", "b"), ("a ", "b"), ("a b", "a "), ("b", "b")])
+    r = random.Random(2)
+    texts = ["".join(r.choices("ab \n", [4, 4, 4, lines], k=r.randint(0, 6_000))) for lines in (0, 0.02, 1) for _ in range(8)]
+    for splitter in (None, pre_tokenizers.Split("\n", "isolated")):
+        tokenizer = Tokenizer(bpe)
+        if splitter:
+            tokenizer.pre_tokenizer = splitter
+        ids, rows = encoding.ChunkEncoder(tokenizer.to_str())(pa.array(texts + texts[::-1]))
+        expected = [tokenizer.encode(t).ids for t in texts + texts[::-1]]
+        assert [ids[a:b].tolist() for a, b in zip(rows, rows[1:])] == expected
+
+
+def test_passages_shared_by_documents_are_encoded_once():
+    encoder = encoding.ChunkEncoder(encoding.tokenizer_file("word_bpe_49k.json"))
+    passage = prose(8, 4_000)
+    encoder(pa.array(["One beginning. " + passage]))
+    before = len(encoder.keys)
+    encoder(pa.array(["Another, longer beginning! " + passage + " And an end."]))
+    assert before > 50 and len(encoder.keys) - before <= 4
+
+
 def test_encoding_is_that_of_the_library(docs, empty):
     extra = ["A" * 5000 + "ab1!" * 900, "it's  'tis\r\n\n x.", "<|endoftext|> a, b", "　 　z", "don't'" * 400]
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
