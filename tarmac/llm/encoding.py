@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -32,7 +33,7 @@ REMEMBERED = 1_500_000
 """Words whose ids a task remembers; it starts afresh when it has met more."""
 REMEMBERED_CHUNKS = 250_000
 """The same for chunks, which are longer."""
-CHUNK_BITS = 8
+CHUNK_BITS = 9
 """Zero bits of the rolling hash at which a chunk ends; each one doubles the mean length of chunks."""
 AHEAD = 16
 """Bytes of the next chunk that a chunk is encoded with. Tokenizers look no further ahead to split a text."""
@@ -81,6 +82,16 @@ def rolling_cuts(run: np.ndarray, bits: int = 6) -> np.ndarray:
     return at[(run[at] & 0xC0) != 0x80]
 
 
+def merges_within_words(tokenizer: Tokenizer) -> bool:
+    """Whether no token holds white space after another character, or a stop after a letter, and words in
+    the middle of a text have the ids that they have alone."""
+    crossing = re.compile(r"[!-~][\sĠĊĉčċČ▁]|[A-Za-z][.,;:!?]")
+    words = ["to", " be", ",", " or", "\n\nnot"]
+    alone = [i for word in words for i in tokenizer.encode(word, add_special_tokens=False).ids]
+    return alone == tokenizer.encode("".join(words), add_special_tokens=False).ids \
+        and not any(map(crossing.search, tokenizer.get_vocab()))
+
+
 class Encoder:
     """Encodes text columns with one tokenizer and remembers the ids of the parts it has met."""
 
@@ -133,11 +144,62 @@ class Encoder:
         return self.ids[np.arange(offsets[-1]) + np.repeat(self.ends[place] - offsets[:-1], lengths)], offsets
 
 
+class WordEncoder(Encoder):
+    """Encodes single words, for tokenizers that split texts at white space and at stops before they merge.
+
+    Long runs without such a place are cut by the rolling hash, and these cuts are checked."""
+
+    def settled(self, run: str, cuts: list[int]) -> list[int]:
+        """Those cuts of a long run across which encoding agrees with its two sides.
+
+        Cuts that do not hold are dropped and the longer chunks are checked again, until all agree.
+        A cut also has to be a border at which the tokenizer splits texts before it merges."""
+        while cuts:
+            bounds = [0, *cuts, len(run)]
+            parts = [run[a:b] for a, b in zip(bounds, bounds[1:])]
+            alone = self.encode(parts)
+            both = self.tokenizer.encode_batch([a + b for a, b in zip(parts, parts[1:])], add_special_tokens=False)
+            held = [c for c, left, a, b, e in zip(cuts, parts, alone, alone[1:], both)
+                    if e.ids == a + b and a and b and e.word_ids[len(a) - 1] != e.word_ids[len(a)]
+                    and e.offsets[len(a) - 1][1] <= len(left) <= e.offsets[len(a)][0]]
+            if len(held) == len(cuts):
+                break
+            cuts = held
+        return cuts
+
+    def chunk_starts(self, data: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Where chunks start in the texts ``data``."""
+        starts = joins(data, rows)
+        ends = np.append(starts[1:], len(data))
+        more = []
+        for i in np.flatnonzero(ends - starts > LONG_RUN):
+            run = data[starts[i]:ends[i]]
+            text = run.tobytes().decode()
+            characters = np.cumsum((run & 0xC0) != 0x80) - 1
+            places = dict(zip(characters[cuts := rolling_cuts(run)].tolist(), cuts.tolist()))
+            more += [starts[i] + places[c] for c in self.settled(text, list(places))]
+        return np.sort(np.append(starts, np.array(more, np.int64))) if more else starts
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts laid end to end, and each row's range in them."""
+        data, rows = text_bytes(texts)
+        starts = self.chunk_starts(data, rows)
+        ends = np.append(starts[1:], len(data))[:len(starts)]
+        content = data.tobytes()
+        ids, offsets = self.laid_out(self.recall(span_hashes(data, starts, ends), lambda new: self.encode(
+            [content[starts[i]:ends[i]].decode() for i in new])))
+        return ids, offsets[np.searchsorted(starts, rows)]
+
+
 class ChunkEncoder(Encoder):
     """Encodes chunks that the content of texts delimits, and repairs their joins."""
 
     remembered = REMEMBERED_CHUNKS
 
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self.words = WordEncoder(definition) if merges_within_words(self.tokenizer) else None
+
     def forget(self) -> None:
         super().forget()
         self.agrees = np.zeros(0, bool)
@@ -152,7 +214,14 @@ class ChunkEncoder(Encoder):
     def encode_chunks(self, chunks: list[str], ahead: list[str]) -> list[list[int]]:
         """Ids of each chunk in front of the text ``ahead``; ``agrees`` notes whether the text may be cut there.
 
-        It may if a word of the tokenizer ends at the cut and what follows has the ids that it has alone."""
+        It may if a word of the tokenizer ends at the cut and what follows has the ids that it has alone.
+        Where no merge leaves a word, new chunks take the ids of words met before, and only the text around
+        the cut is encoded for this test."""
+        known = None
+        if self.words:
+            ids, rows = self.words(pa.array(chunks, pa.large_string()))
+            known = [ids[a:b].tolist() for a, b in zip(rows, rows[1:])]
+            chunks = [chunk[-AHEAD:] for chunk in chunks]
         both = self.tokenizer.encode_batch([c + a for c, a in zip(chunks, ahead)], add_special_tokens=False)
         found, agrees = [], []
         for chunk, rest, e, alone in zip(chunks, ahead, both, self.encode(ahead)):
@@ -163,7 +232,7 @@ class ChunkEncoder(Encoder):
                 k > 0 and alone and ids[k:] == alone and e.token_to_word(k - 1) != e.token_to_word(k)
                 and e.token_to_chars(k - 1)[1] <= len(chunk) <= e.token_to_chars(k)[0]))
         self.agrees = np.concatenate([self.agrees, np.array(agrees, bool)])
-        return found
+        return known or found
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts laid end to end, and each row's range in them."""
@@ -193,53 +262,6 @@ class ChunkEncoder(Encoder):
         return ids, offsets[np.searchsorted(starts, rows)]
 
 
-class WordEncoder(Encoder):
-    """Encodes single words, for tokenizers that split texts at white space and at stops before they merge.
-
-    Long runs without such a place are cut by the rolling hash, and these cuts are checked."""
-
-    def settled(self, run: str, cuts: list[int]) -> list[int]:
-        """Those cuts of a long run across which encoding agrees with its two sides.
-
-        Cuts that do not hold are dropped and the longer chunks are checked again, until all agree.
-        A cut also has to be a border at which the tokenizer splits texts before it merges."""
-        while cuts:
-            bounds = [0, *cuts, len(run)]
-            parts = [run[a:b] for a, b in zip(bounds, bounds[1:])]
-            alone = self.encode(parts)
-            both = self.tokenizer.encode_batch([a + b for a, b in zip(parts, parts[1:])], add_special_tokens=False)
-            held = [c for c, left, a, b, e in zip(cuts, parts, alone, alone[1:], both)
-                    if e.ids == a + b and a and b and e.word_ids[len(a) - 1] != e.word_ids[len(a)]
-                    and e.offsets[len(a) - 1][1] <= len(left) <= e.offsets[len(a)][0]]
-            if len(held) == len(cuts):
-                break
-            cuts = held
-        return cuts
-
-    def chunk_starts(self, data: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Where chunks start in the texts ``data``."""
-        starts = joins(data, rows)
-        ends = np.append(starts[1:], len(data))
-        more = []
-        for i in np.flatnonzero(ends - starts > LONG_RUN):
-            run = data[starts[i]:ends[i]]
-            text = run.tobytes().decode()
-            characters = np.cumsum((run & 0xC0) != 0x80) - 1
-            places = dict(zip(characters[cuts := rolling_cuts(run)].tolist(), cuts.tolist()))
-            more += [starts[i] + places[c] for c in self.settled(text, list(places))]
-        return np.sort(np.append(starts, np.array(more, np.int64))) if more else starts
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts laid end to end, and each row's range in them."""
-        data, rows = text_bytes(texts)
-        starts = self.chunk_starts(data, rows)
-        ends = np.append(starts[1:], len(data))[:len(starts)]
-        content = data.tobytes()
-        ids, offsets = self.laid_out(self.recall(span_hashes(data, starts, ends), lambda new: self.encode(
-            [content[starts[i]:ends[i]].decode() for i in new])))
-        return ids, offsets[np.searchsorted(starts, rows)]
-
-
 @lru_cache(maxsize=2)
 def encoder(definition: str, kind: type[Encoder] = ChunkEncoder) -> Encoder:
     """The task's encoder for a tokenizer; tasks that share a Python worker share what it remembers.

@@ -142,7 +142,7 @@ def test_encoding_with_merges_across_white_space():
 
 def test_passages_shared_by_documents_are_encoded_once():
     encoder = encoding.ChunkEncoder(encoding.tokenizer_file("word_bpe_49k.json"))
-    passage = prose(8, 4_000)
+    passage = prose(8, 8_000)
     encoder(pa.array(["One beginning. " + passage]))
     before = len(encoder.keys)
     encoder(pa.array(["Another, longer beginning! " + passage + " And an end."]))
