@@ -40,12 +40,13 @@ def carrier_histories(flights: DataFrame, rows_per_file: int = 1_000_000) -> Dat
 def carrier_history_files(spark: SparkSession, root: str, output: str | None = None,
                           rows_per_file: int = 1_000_000) -> DataFrame:
     """Write flight records clustered by carrier and sorted by month, so that one carrier's history
-    can be read front to back: ``carrier_code=<code>/chunk=<n>`` holds one sorted file.
+    can be read front to back: ``carrier_code=<code>/chunk=<n>`` holds one sorted file. Files are dealt to
+    tasks by range, so that no task gets several full ones by chance.
 
     Returns carrier, position, year, month and record_id of the written records."""
     output = output or new_output_path(spark, "carrier_history")
     rows = carrier_histories(tables.flight_records(spark, root), rows_per_file)
-    rows.repartition("carrier_code", "chunk").sortWithinPartitions("carrier_code", "chunk", "position") \
+    rows.repartitionByRange("carrier_code", "chunk").sortWithinPartitions("carrier_code", "chunk", "position") \
         .write.mode("errorifexists").partitionBy("carrier_code", "chunk").parquet(output)
     written = spark.read.schema(rows.schema).parquet(output)
     return written.select(F.col("UniqueCarrier").alias("carrier"), "position", as_int("Year").alias("year"),

@@ -82,3 +82,14 @@ def test_carrier_history_is_in_order_within_and_across_files(spark, scratch):
     positions = [pq.ParquetFile(f).read(["position"])["position"].to_pylist() for f in files]
     assert [len(p) for p in positions] == [30, 30, 20]
     assert sum(positions, []) == list(range(1, 81))
+
+
+def test_full_history_files_are_written_by_different_tasks(spark, scratch):
+    records(spark, [BASE | dict(record_id=i, UniqueCarrier="KV") for i in range(240)]).write.parquet(scratch + "/flight_records.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        history.carrier_history_files(spark, scratch, scratch + "/out", rows_per_file=30)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    names = [f.rsplit("/", 1)[1] for f in glob.glob(scratch + "/out/carrier_code=KV/*/*.parquet")]
+    assert len(names) == len({n.split("-")[1] for n in names}) == 8
