@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.session import unsorted_partition_writes
+
 VERSION_PREFIX = "v="
 
 
@@ -68,5 +70,6 @@ class VersionedTable:
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_path(version))
+        with unsorted_partition_writes(self.spark):
+            writer.parquet(self.version_path(version))
         return version

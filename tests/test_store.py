@@ -1,11 +1,11 @@
 import datetime as dt
 
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import csv as C
 from tarmac.operators.sequence import number_within
-from tarmac.plans import flights, store
+from tarmac.plans import flights, quality, store
 from tarmac.schema import FLIGHT_FIELDS
 from tarmac.sources import tables
 from tarmac.sources.scan import scan_table
@@ -138,3 +138,20 @@ def test_monthly_report_from_table_under_both_flag_rules(spark, scratch):
         from tarmac.operators import monthly as M
         report = M.format_series(M.monthly_series(flights.store_monthly(scanned))).collect()
         assert sorted(f"{r.carrier}\t{r.report}" for r in report) == expected
+
+
+def test_partitioned_tables_are_written_without_sorting_whole_rows(spark, small, scratch, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    write = DataFrameWriter.parquet
+
+    def noted(writer, *args, **kwargs):
+        seen.append((args[0].startswith(scratch), int(spark.conf.get(setting))))
+        return write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    before = spark.conf.get(setting)
+    quality.validate_flight_records(spark, small, scratch + "/checked")
+    store.populate_flight_store_normalized(spark, small, scratch + "/store")
+    files = [n for into_result, n in seen if into_result]
+    assert len(files) == 2 and min(files) >= 2
+    assert spark.conf.get(setting) == before
