@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
@@ -155,3 +156,12 @@ def test_partitioned_tables_are_written_without_sorting_whole_rows(spark, small,
     files = [n for into_result, n in seen if into_result]
     assert len(files) == 2 and min(files) >= 2
     assert spark.conf.get(setting) == before
+
+
+def test_wide_records_are_shuffled_once(spark, small, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_PART", 100)
+    records = tables.flight_records(spark, small)
+    once = quality.dedupe_records(records)
+    text = once._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(record_id#\d+L?, \d+\)", text)) == text.count("Exchange ") == 1
+    assert once.agg(F.sum("copies")).first()[0] == records.count()
