@@ -165,3 +165,15 @@ def test_wide_records_are_shuffled_once(spark, small, monkeypatch):
     text = once._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"Exchange hashpartitioning\(record_id#\d+L?, \d+\)", text)) == text.count("Exchange ") == 1
     assert once.agg(F.sum("copies")).first()[0] == records.count()
+
+
+def test_normalized_rows_are_not_shuffled_again_for_their_keys(spark, small, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_PART", 100)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = store.normalized_store_rows(tables.flight_records(spark, small))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    wide = [line for line in plan.splitlines() if "Exchange hashpartitioning(record_id" in line]
+    assert len(wide) == 2  # the records themselves, and their keys
