@@ -158,6 +158,23 @@ def test_similar_sets_equal_all_pairs(spark, percent):
     assert len(got) == len(want) and {tuple(x) for x in got} == want
 
 
+def test_sets_of_common_items_are_ruled_out_before_they_are_compared(spark, monkeypatch):
+    r = random.Random(5)
+    sets = {}
+    for k in range(60):
+        base = r.choice(list(sets.values())) if k % 3 == 2 else frozenset(r.sample(range(1500), r.choice([70, 300, 900])))
+        sets[f"s{k:02d}"] = frozenset(i for i in base if r.random() < 0.93) | {k}
+    members = spark.createDataFrame([(o, str(i), len(items)) for o, items in sets.items() for i in items], "owner string, item string, n long")
+    want = {(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in itertools.combinations(sorted(sets), 2)
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    for size in (similar.BLOCK_SETS, 7):
+        monkeypatch.setattr(similar, "BLOCK_SETS", size)
+        near = [(x.first, x.second) for x in similar.near_by_sketches(members, 80).collect()]
+        assert len(near) == len(set(near)) < 60 and {x[:2] for x in want} <= set(near)
+        got = similar.similar_sets(members, 80).collect()
+        assert len(got) == len(want) > 10 and {tuple(x) for x in got} == want
+
+
 def test_similar_text_files_share_words(spark, small):
     got = vocabulary.similar_text_files(spark, small, percent=5).collect()
     words = {}
