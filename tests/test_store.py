@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import csv as C
 from tarmac.operators.sequence import number_within
+from tarmac.functions.packing import packed, unpacked
 from tarmac.plans import flights, quality, store
 from tarmac.schema import FLIGHT_FIELDS
 from tarmac.sources import tables
@@ -177,3 +178,21 @@ def test_normalized_rows_are_not_shuffled_again_for_their_keys(spark, small, mon
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     wide = [line for line in plan.splitlines() if "Exchange hashpartitioning(record_id" in line]
     assert len(wide) == 2  # the records themselves, and their keys
+
+
+def shuffled_columns(df):
+    """How many columns each shuffle of ``df`` moves."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return [int(n) for n in re.findall(r"\(\d+\) Exchange\nInput \[(\d+)\]", plan)]
+
+
+def test_normalized_rows_are_shuffled_as_single_strings(spark, small):
+    moved = shuffled_columns(store.normalized_store_rows(tables.flight_records(spark, small)))
+    assert moved and max(moved) < 10
+
+
+def test_packed_values_come_back_unchanged(spark):
+    rows = [(1, "", None, 'a "b"\\,c'), (2, "\x00\x01\r\n\t", "é 😀", "[null]"), (3, None, None, None)]
+    df = spark.createDataFrame(rows, "id int, a string, b string, c string")
+    back = unpacked(df.select("id", packed(["a", "b", "c"]).alias("values")), "values", ["a", "b", "c"])
+    assert back.columns == df.columns and sorted(tuple(r) for r in back.collect()) == rows
