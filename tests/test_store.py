@@ -191,6 +191,13 @@ def test_normalized_rows_are_shuffled_as_single_strings(spark, small):
     assert moved and max(moved) < 10
 
 
+def test_lines_are_split_once_and_shuffled_as_single_strings(spark, small):
+    rows = store.one_row_per_key(store.keyed_lines(tables.flight_csv_lines(spark, small)))
+    moved = shuffled_columns(rows)
+    assert moved and max(moved) < 10
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+
+
 def test_packed_values_come_back_unchanged(spark):
     rows = [(1, "", None, 'a "b"\\,c'), (2, "\x00\x01\r\n\t", "é 😀", "[null]"), (3, None, None, None)]
     df = spark.createDataFrame(rows, "id int, a string, b string, c string")
