@@ -58,7 +58,8 @@ class Model(NamedTuple):
         for k in range(ORDER):
             left = np.ones(CLASSES ** k, np.float32)
             left[self.contexts[k]] = self.weights[k]
-            table = np.repeat(left, CLASSES) * (np.tile(table, CLASSES) if k else table)
+            # By broadcasting, since copies of the last table would take twice its size more in every task.
+            table = (left.reshape(CLASSES, -1, 1) * table.reshape(-1, CLASSES)).ravel() if k else left * table
             table[self.runs[k]] = self.chances[k]
         return np.log(table, out=table)
 

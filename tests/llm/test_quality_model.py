@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -90,3 +91,15 @@ def test_words_in_a_senseless_order_are_rejected(spark):
     labels = spark.createDataFrame([(i, 1) for i in range(300)], "doc_id long, quality int")
     kept = {r.doc_id for r in quality.quality_verdicts(spark.createDataFrame(rows, SCHEMA), labels).where("kept").collect()}
     assert len(kept & set(range(400))) >= 385 and len(kept & set(range(400, 500))) <= 5
+
+
+def test_the_spelling_table_is_built_without_copies_of_it():
+    rng = np.random.default_rng(3)
+    sizes = [spelling.CLASSES ** k for k in range(spelling.ORDER + 1)]
+    runs, contexts = ([rng.integers(0, n, 50) for n in ns] for ns in (sizes[1:], sizes[:-1]))
+    model = spelling.Model(runs, [np.full(50, 0.5, np.float32)] * 4, contexts, [np.full(50, 0.25, np.float32)] * 4)
+    tracemalloc.start()
+    table = model.log_table()
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(table) == sizes[-1] and most < 1.2 * table.nbytes
