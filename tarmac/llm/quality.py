@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import word_model
-from tarmac.llm.stored import stored
+from tarmac.llm.stored import short_lived, stored
 from tarmac.sources.tables import read_table
 
 QUANTILE = 0.995
@@ -31,8 +31,11 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, quantile: float = QUANT
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string"))
     trusted = stored(labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
                      .withColumn("trains", F.crc32(F.col("doc_id").cast("string")) % 2 == 0), "trusted")
-    model = word_model.fit(stored(word_model.documents_among(texts, trusted.where("trains")), "training"))
-    scores = stored(word_model.perplexities(texts, model), "perplexities")
+    with short_lived(docs.sparkSession) as while_scoring:
+        with short_lived(docs.sparkSession) as while_training:
+            training = while_training(word_model.documents_among(texts, trusted.where("trains")), "training")
+            model = word_model.fit(training, while_scoring)
+        scores = stored(word_model.perplexities(texts, model), "perplexities")
     known = scores.join(trusted, "doc_id").where("perplexity is not null")
 
     def limit(of: str) -> Column:

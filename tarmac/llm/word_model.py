@@ -9,7 +9,7 @@ distinct words and pairs to their shards and gets back one sum for each document
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm import spelling
 from tarmac.llm.phrases import passes
-from tarmac.llm.stored import stored
+from tarmac.llm.stored import short_lived, stored
 from tarmac.llm.words import Words, map_texts, mix, pieces, words
 
 SEEN = 2
@@ -34,7 +34,12 @@ FILTER_BITS = 27
 unknown pairs are looked up."""
 
 SHARD_ENTRIES = 200_000
-BLOCK_BYTES = 4_000_000
+CODEC = pa.Codec("zstd", 1)
+PART_BYTES = 4_000_000
+BLOCK_BYTES = 16_000_000
+"""Text that is hashed at once, and text of a block. A block sends each distinct word and pair once, so larger
+blocks send fewer."""
+BLOCK_DOCS = 1 << 16
 
 BLOCKS = """shard int, gram long, gain double, block long, grams binary, times binary, owners binary,
     docs array<struct<doc_id: long, lang: string, spelled: double, size: long>>"""
@@ -49,6 +54,34 @@ class WordModel(NamedTuple):
     unseen: float
 
 
+class Part(NamedTuple):
+    """Some documents of a block: what is known of each, their words and pairs that the model may know with the
+    document of each, the sum of their words' hashes, and their bytes."""
+
+    docs: pa.StructArray
+    grams: np.ndarray
+    owners: np.ndarray
+    words: np.uint64
+    size: int
+
+
+def text_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (piece for batch in batches for piece in pieces(batch, most=min(PART_BYTES, BLOCK_BYTES)))
+
+
+def in_blocks(parts: Iterator[Part]) -> Iterator[list[Part]]:
+    """Neighbouring parts that hold about ``BLOCK_BYTES`` and at most ``BLOCK_DOCS`` documents together."""
+    block: list[Part] = []
+    for part in parts:
+        if block and (sum(p.size for p in block) + part.size > BLOCK_BYTES
+                      or sum(len(p.docs) for p in block) + len(part.docs) > BLOCK_DOCS):
+            yield block
+            block = []
+        block.append(part)
+    if block:
+        yield block
+
+
 def read_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """Words of each text after a mark for the text's edge, and the position of the word after each one.
 
@@ -80,17 +113,16 @@ def count_pairs(docs: DataFrame, model: spelling.Model) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = model.log_table()
-        for batch in batches:
-            for piece in pieces(batch, most=BLOCK_BYTES):
-                found, after = read_words(piece.column("text"))
-                own, first = spelling.distinct_words(found)
-                chance = spelled(found, first, letters).astype(np.float32)
-                number, pairs = pd.factorize(own * np.int64(len(first)) + own[after])
-                context, word = np.divmod(pairs, len(first))
-                hashes = found.hashes[first].view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[context]), pa.array(hashes[word]), pa.array(np.bincount(number)), pa.array(chance[word])],
-                    names=["context", "word", "n", "spelled"])
+        for piece in text_parts(batches):
+            found, after = read_words(piece.column("text"))
+            own, first = spelling.distinct_words(found)
+            chance = spelled(found, first, letters).astype(np.float32)
+            number, pairs = pd.factorize(own * np.int64(len(first)) + own[after])
+            context, word = np.divmod(pairs, len(first))
+            hashes = found.hashes[first].view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes[context]), pa.array(hashes[word]), pa.array(np.bincount(number)), pa.array(chance[word])],
+                names=["context", "word", "n", "spelled"])
 
     return map_texts(docs.select("text"), count, "context long, word long, n long, spelled float") \
         .groupBy("context", "word").agg(F.sum("n").alias("n"), F.first("spelled").alias("spelled"))
@@ -103,28 +135,31 @@ def left_over(counts: DataFrame, n: str) -> Column:
     return F.col(n) - F.when(F.col(n) == 1, off[0]).when(F.col(n) == 2, off[1]).otherwise(off[2])
 
 
-def fit(docs: DataFrame) -> WordModel:
-    """Train on the whole ``text`` of ``docs``. Without text, only an even spelling model remains."""
+def fit(docs: DataFrame, store: Callable[[DataFrame, str], DataFrame] = stored) -> WordModel:
+    """Train on the whole ``text`` of ``docs``. Without text, only an even spelling model remains.
+
+    ``store`` writes the table of gains, which the model reads whenever it scores."""
     letters = spelling.fit(docs)
-    pairs = stored(count_pairs(docs, letters), "pairs")
-    rest = F.when(F.col("n") >= SEEN, left_over(pairs, "n")).otherwise(0.0)
-    contexts = pairs.groupBy(F.col("context").alias("word")).agg(
-        F.sum("n").alias("total"), (1 - F.sum(rest) / F.sum("n")).alias("weight"))
-    followed = stored(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("contexts"), F.first("spelled").alias("spelled"))
-                      .join(contexts, "word"), "words")
-    rest_of_word = left_over(followed, "contexts")
-    known, total = followed.agg(F.sum(rest_of_word), F.sum("contexts")).first()
-    unseen = 1 - known / total if total else 1.0
-    single = stored(followed.select("word", "total", "weight", "spelled",
-                                    (rest_of_word / F.lit(total) + unseen * F.exp("spelled")).alias("chance")), "chances")
-    often = pairs.where(F.col("n") >= SEEN).select("context", "word", "n", rest.alias("rest")) \
-        .join(single.select(F.col("word").alias("context"), "total", "weight"), "context") \
-        .join(single.select("word", "chance"), "word")
-    gains = often.select(pair_code("context", "word").alias("gram"),
-                         F.log1p(F.col("rest") / F.col("total") / (F.col("weight") * F.col("chance"))).alias("gain")) \
-        .unionAll(single.select(F.col("word").alias("gram"),
-                                (F.log("chance") + F.log("weight") - F.log(F.lit(unseen)) - F.col("spelled")).alias("gain")))
-    gains = stored(gains, "gains")
+    with short_lived(docs.sparkSession) as keep:
+        pairs = keep(count_pairs(docs, letters), "pairs")
+        rest = F.when(F.col("n") >= SEEN, left_over(pairs, "n")).otherwise(0.0)
+        contexts = pairs.groupBy(F.col("context").alias("word")).agg(
+            F.sum("n").alias("total"), (1 - F.sum(rest) / F.sum("n")).alias("weight"))
+        followed = keep(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("contexts"), F.first("spelled").alias("spelled"))
+                        .join(contexts, "word"), "words")
+        rest_of_word = left_over(followed, "contexts")
+        known, total = followed.agg(F.sum(rest_of_word), F.sum("contexts")).first()
+        unseen = 1 - known / total if total else 1.0
+        single = keep(followed.select("word", "total", "weight", "spelled",
+                                      (rest_of_word / F.lit(total) + unseen * F.exp("spelled")).alias("chance")), "chances")
+        often = pairs.where(F.col("n") >= SEEN).select("context", "word", "n", rest.alias("rest")) \
+            .join(single.select(F.col("word").alias("context"), "total", "weight"), "context") \
+            .join(single.select("word", "chance"), "word")
+        gains = often.select(pair_code("context", "word").alias("gram"),
+                             F.log1p(F.col("rest") / F.col("total") / (F.col("weight") * F.col("chance"))).alias("gain")) \
+            .unionAll(single.select(F.col("word").alias("gram"),
+                                    (F.log("chance") + F.log("weight") - F.log(F.lit(unseen)) - F.col("spelled")).alias("gain")))
+        gains = store(gains, "gains")
     return WordModel(gains, gains.count(), letters, unseen)
 
 
@@ -151,16 +186,29 @@ def documents_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
                      "doc_id long, text string, gram long").join(ids, "doc_id", "left_semi").select("text")
 
 
+def packed(values: np.ndarray) -> bytes:
+    """The differences between neighbouring ``values``, compressed: sorted numbers leave small ones. Their first
+    bytes stand together, then their second ones, since the high bytes are mostly 0."""
+    steps = np.diff(values, prepend=values.dtype.type(0))
+    in_columns = steps.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(in_columns).to_bytes(8, "little") + CODEC.compress(in_columns, asbytes=True)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    """The numbers of type ``kind`` that ``packed`` made ``data`` from."""
+    in_columns = CODEC.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
+    steps = np.frombuffer(in_columns, np.uint8).reshape(np.dtype(kind).itemsize, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).ravel().view(kind), dtype=kind)
+
+
 def ask(docs: DataFrame, model: WordModel, shards: int) -> DataFrame:
     """One row for each block of documents and shard: the block's words and pairs that the shard may know,
     how often each occurs, and in which of the block's documents."""
     bits, spellings, unseen = hash_filter(model.gains), model.letters, np.log(model.unseen)
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Part]:
         letters = spellings.log_table()
-        first_number = TaskContext.get().partitionId() << 32
-        cut = (piece for batch in batches for piece in pieces(batch, most=BLOCK_BYTES))
-        for number, piece in enumerate(cut, first_number):
+        for piece in text_parts(batches):
             found, after = read_words(piece.column("text"))
             own, first = spelling.distinct_words(found)
             chance = spelled(found, first, letters) + unseen
@@ -171,21 +219,28 @@ def ask(docs: DataFrame, model: WordModel, shards: int) -> DataFrame:
             grams = np.concatenate([found.hashes, pair_codes(found.hashes, found.hashes[after])])
             owners = np.concatenate([row, row]).astype(np.uint16)
             near = passes(bits, grams)
-            grams, owners = grams[near], owners[near]
+            listed = pa.StructArray.from_arrays(
+                [piece.column("doc_id"), piece.column("lang"), pa.array(spelt), pa.array(length)],
+                names=["doc_id", "lang", "spelled", "size"])
+            yield Part(listed, grams[near], owners[near], found.hashes.sum(), len(found.data))
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, block_parts in enumerate(in_blocks(parts(batches)), TaskContext.get().partitionId() << 32):
+            listed = pa.concat_arrays([p.docs for p in block_parts])
+            before = np.cumsum([0, *(len(p.docs) for p in block_parts)])
+            grams = np.concatenate([p.grams for p in block_parts])
+            owners = np.concatenate([p.owners + np.uint16(n) for p, n in zip(block_parts, before)])
             order = np.argsort(grams, kind="stable")
             grams, owners = grams[order], owners[order]
             starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])) if len(grams) else np.zeros(0, np.int64)
             kinds, times = grams[starts], np.diff(np.append(starts, len(grams))).astype(np.uint32)
             edges = np.searchsorted((kinds >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), np.arange(shards + 1))
             token = np.append(starts, len(grams))[edges]
-            block = mix(found.hashes.sum(keepdims=True) + np.uint64(number)).view(np.int64)
-            listed = pa.StructArray.from_arrays(
-                [piece.column("doc_id"), piece.column("lang"), pa.array(spelt), pa.array(length)],
-                names=["doc_id", "lang", "spelled", "size"])
+            block = mix(np.array([p.words for p in block_parts]).sum(keepdims=True) + np.uint64(number)).view(np.int64)
             home = number % shards
             docs_of = pa.ListArray.from_arrays(
                 pa.array([0 if k <= home else len(listed) for k in range(shards + 1)], pa.int32()), listed)
-            data = [[a[i:j].tobytes() for i, j in zip(e[:-1], e[1:])] for a, e in ((kinds, edges), (times, edges), (owners, token))]
+            data = [[packed(a[i:j]) for i, j in zip(e[:-1], e[1:])] for a, e in ((kinds, edges), (times, edges), (owners, token))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(shards, dtype=np.int32)), pa.nulls(shards, pa.int64()), pa.nulls(shards, pa.float64()),
                  pa.array(np.repeat(block, shards)), *(pa.array(d, pa.binary()) for d in data), docs_of],
@@ -217,11 +272,11 @@ def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             asked = part.slice(entries)
             sums = []
             for grams, times, owners in zip(*(asked.column(c) for c in ("grams", "times", "owners"))):
-                grams = np.frombuffer(grams.as_buffer(), np.uint64)
+                grams = unpacked(grams.as_py(), np.uint64)
                 at = np.minimum(np.searchsorted(known, grams), max(len(known) - 1, 0))
                 gain = np.where(known[at] == grams, gains[at], 0.0) if len(known) else np.zeros(len(grams))
-                sums.append(np.bincount(np.frombuffer(owners.as_buffer(), np.uint16),
-                                        np.repeat(gain, np.frombuffer(times.as_buffer(), np.uint32))).astype(np.float32).tobytes())
+                sums.append(np.bincount(unpacked(owners.as_py(), np.uint16), np.repeat(gain, unpacked(times.as_py(), np.uint32)))
+                            .astype(np.float32).tobytes())
             yield pa.RecordBatch.from_arrays([asked.column("block"), pa.array(sums, pa.binary()), asked.column("docs")],
                                              names=["block", "sums", "docs"])
 

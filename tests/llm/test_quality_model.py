@@ -1,6 +1,7 @@
 """The word model against a direct one, and what it makes of words in a senseless order. All texts are made up."""
 
 import math
+import pathlib
 import random
 import tracemalloc
 from collections import Counter
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 
 from tarmac.llm import quality, spelling, word_model
+from tarmac.session import SCRATCH_SUBDIR, shared_dir
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -81,6 +83,26 @@ def test_perplexity_equals_a_direct_model(spark, monkeypatch):
             assert found[i] == pytest.approx(math.exp(-sum(math.log(chance(*p)) for p in pairs) / size), rel=1e-4)
 
 
+def test_packed_numbers_come_back_and_take_less_room():
+    rng = np.random.default_rng(5)
+    for values in (np.sort(rng.integers(0, 1 << 62, 5_000).astype(np.uint64)), np.repeat(np.arange(300, dtype=np.uint16), 20),
+                   np.array([7, 1, 4_000_000_000], np.uint32), np.zeros(0, np.uint64)):
+        data = word_model.packed(values)
+        assert np.array_equal(word_model.unpacked(data, values.dtype.type), values)
+        assert len(data) < 0.9 * values.nbytes or len(values) < 10
+
+
+def test_scoring_leaves_no_tables_of_the_training(spark):
+    folder = pathlib.Path(shared_dir(spark).removeprefix("file:")) / SCRATCH_SUBDIR
+    before = {p.name for p in folder.glob("*")}
+    rows = [(i, chain(i), "en") for i in range(40)]
+    labels = spark.createDataFrame([(i, 1) for i in range(30)], "doc_id long, quality int")
+    assert quality.quality_verdicts(spark.createDataFrame(rows, SCHEMA), labels).count() == 40
+    left = {p.name for p in folder.glob("*")} - before
+    assert any(n.startswith("perplexities-") for n in left)
+    assert not [n for n in left if n.startswith(("training-", "pairs-", "words-", "gains-"))]
+
+
 def test_probabilities_of_spellings_sum_to_one(spark):
     model = spelling.fit(spark.createDataFrame([(chain(i),) for i in range(20)], "text string"))
     assert np.allclose(np.exp(model.log_table()).reshape(-1, spelling.CLASSES).sum(axis=1), 1, atol=1e-3)
