@@ -228,6 +228,19 @@ def test_multi_leg_itineraries_equal_brute_force(spark, small):
     assert sorted(got) == sorted(expected)
 
 
+def test_itineraries_shuffle_single_legs_only(spark, small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = flights.multi_leg_itineraries(spark, small)
+        plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = [part.split("Input ")[1].split("\n")[0] for part in plan.split("\n\n") if ") Exchange\n" in part]
+    assert any("a_record_id" in columns for columns in shuffled)
+    assert not [columns for columns in shuffled if columns.count("record_id") > 1]
+
+
 def test_monthly_scan_reads_only_needed_columns(spark, small):
     plan = _plan(flights.monthly_avg_delay(spark, small))
     assert "ReadSchema: struct<Year:string,Month:string,UniqueCarrier:string,ArrDelayMinutes:string,Cancelled:string>" in plan
