@@ -1,7 +1,6 @@
 """The word model against a direct one, and what it makes of words in a senseless order. All texts are made up."""
 
 import math
-import pathlib
 import random
 import tracemalloc
 from collections import Counter
@@ -9,8 +8,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tarmac import session
 from tarmac.llm import quality, spelling, word_model
-from tarmac.session import SCRATCH_SUBDIR, shared_dir
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -92,15 +91,14 @@ def test_packed_numbers_come_back_and_take_less_room():
         assert len(data) < 0.9 * values.nbytes or len(values) < 10
 
 
-def test_scoring_leaves_no_tables_of_the_training(spark):
-    folder = pathlib.Path(shared_dir(spark).removeprefix("file:")) / SCRATCH_SUBDIR
-    before = {p.name for p in folder.glob("*")}
+def test_scoring_leaves_no_tables_of_the_training(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(session, "shared_dir", lambda _: str(tmp_path))
     rows = [(i, chain(i), "en") for i in range(40)]
     labels = spark.createDataFrame([(i, 1) for i in range(30)], "doc_id long, quality int")
     assert quality.quality_verdicts(spark.createDataFrame(rows, SCHEMA), labels).count() == 40
-    left = {p.name for p in folder.glob("*")} - before
-    assert any(n.startswith("perplexities-") for n in left)
-    assert not [n for n in left if n.startswith(("training-", "pairs-", "words-", "gains-"))]
+    left = {p.name.split("-")[0]: sorted(str(f) for f in p.rglob("*")) for p in (tmp_path / session.SCRATCH_SUBDIR).iterdir()}
+    assert "perplexities" in left
+    assert {k: v for k, v in left.items() if k in ("training", "pairs", "words", "gains")} == {}
 
 
 def test_probabilities_of_spellings_sum_to_one(spark):
